@@ -87,13 +87,15 @@ def _filter(calls: DataFrame, where: str | Column | None) -> DataFrame:
     return calls.where(F.expr(where) if isinstance(where, str) else where)
 
 
-def simple_copy(calls: DataFrame, rule_name: str = SIMPLE_COPY, time: str = "event") -> DataFrame:
+def simple_copy(calls: DataFrame, rule_name: str = SIMPLE_COPY, time: str = "event",
+                keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """One alert per call.
 
     ``time="event"``: ``timestamp`` is broker time and ``event_time`` the call
     time; calls without a call time are skipped.  ``time="broker"``: both
     alert times are broker time at millisecond precision and no call is
-    skipped.
+    skipped.  Columns in ``keep`` (e.g. topic partition and offset) are
+    carried in front of the alert columns.
     """
     if time == "broker":
         broker = truncate_to_millis("kafka_timestamp")
@@ -104,7 +106,7 @@ def simple_copy(calls: DataFrame, rule_name: str = SIMPLE_COPY, time: str = "eve
     else:
         raise ValueError("time must be 'event' or 'broker'")
     return src.select(
-        "xdrid", "tenant", "val_euro", "duration", CALLER, CALLED,
+        *keep, "xdrid", "tenant", "val_euro", "duration", CALLER, CALLED,
         ts.alias("timestamp"), event_time.alias("event_time"),
         "carrier_in", "carrier_out", "selling_dest",
         F.lit(rule_name).alias("rule_name"))
