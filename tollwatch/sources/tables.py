@@ -15,3 +15,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed call stream as stored (``call_records``)."""
     return read_table(spark, tables_dir, "call_records")
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table read as a stream: its files become micro-batch input."""
+    schema = read_table(spark, tables_dir, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(tables_dir)
