@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollwatch.operators import rules as R
+from tollwatch.operators import screening as S
 from tollwatch.operators import windows as W
+from tollwatch.operators.late import late_calls
 from tollwatch.sources.tables import read_calls, read_table
 
 
@@ -66,3 +68,20 @@ def approx_distinct_called_per_caller_window(spark: SparkSession, tables_dir: st
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts and callers per candidate threshold 1..30 for 2- and 10-minute windows."""
     return W.threshold_sweep(read_calls(spark, tables_dir), [2, 10], range(1, 31))
+
+
+def top_callers_by_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 callers with the most calls over all the traffic."""
+    return S.top_callers_by_calls(read_calls(spark, tables_dir), 20)
+
+
+def duration_quantiles_per_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile call duration per outbound carrier."""
+    return S.duration_quantiles(read_calls(spark, tables_dir), "carrier_out")
+
+
+def late_calls_under_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls a 10-minute streaming rule would drop: they arrive (by broker time,
+    in 5-second micro-batches) after their window closed under the 5-second
+    watermark."""
+    return late_calls(read_calls(spark, tables_dir), 600, 5, 5, "kafka_timestamp")
