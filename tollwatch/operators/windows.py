@@ -92,12 +92,14 @@ def distinct_called_per_caller_window(calls: DataFrame, size_seconds: int = 600,
 
 def approx_distinct_called_per_caller_window(calls: DataFrame, size_seconds: int = 600,
                                              slide_seconds: int | None = None,
-                                             rsd: float = 0.01) -> DataFrame:
+                                             rsd: float = 0.02) -> DataFrame:
     """Cheap screening variant: one HyperLogLog++ sketch per (caller, window).
 
     A single grouped stage with fixed-size sketch buffers (hash aggregate,
     map-side partial merge), so its cost does not depend on how many distinct
-    numbers a caller dials.  ``calls`` stays exact.
+    numbers a caller dials.  ``calls`` stays exact.  With ``rsd=0.02`` (4096
+    registers) small counts are near exact (linear counting) and large ones
+    have a standard error of about 1.6%.
     """
     return (calls.where(F.col(EVENT_TIME).isNotNull())
             .groupBy(window_column(EVENT_TIME, size_seconds, slide_seconds).alias("window"),
