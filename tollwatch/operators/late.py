@@ -6,9 +6,12 @@ window already ended at or before that watermark is dropped by the state
 store.  ``late_calls`` replays that rule over stored calls, forming
 micro-batches from arrival time, to set those rows aside and count them.
 
-Plan: one aggregate gives each arrival batch its greatest event time; a
-running maximum over the (small, one row per batch) batch table gives every
-batch its watermark; a join on the batch id brings it back to the calls.
+Plan: one aggregate gives each arrival batch its greatest event time.  The
+running maximum over earlier batches is taken in two levels so no task sees
+every batch: within each day (window partitioned by day), and across days
+over one row per day.  A join on the batch id brings the watermark back to
+the calls (the batch table is small and adaptive execution broadcasts it
+once its real size is known).
 """
 
 from __future__ import annotations
@@ -33,12 +36,18 @@ def late_calls(calls: DataFrame, window_seconds: int = 600, delay_seconds: int =
     rows = (calls.where(F.col("event_timestamp").isNotNull() & F.col(arrival_col).isNotNull())
             .withColumn("_batch", F.floor(F.unix_micros(arrival_col)
                                           / F.lit(trigger_seconds * 1_000_000)).cast("long")))
-    per_batch = rows.groupBy("_batch").agg(F.max("event_timestamp").alias("_max_event"))
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "_batch",
-        (F.max("_max_event").over(earlier) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"))
-        .alias("watermark"))
+    batches_per_day = max(1, 86_400 // int(trigger_seconds))
+    per_batch = (rows.groupBy("_batch").agg(F.max("event_timestamp").alias("_max_event"))
+                 .withColumn("_day", F.floor(F.col("_batch") / F.lit(batches_per_day))))
+    within_day = Window.partitionBy("_day").orderBy("_batch").rowsBetween(
+        Window.unboundedPreceding, -1)
+    per_day = per_batch.groupBy("_day").agg(F.max("_max_event").alias("_day_max"))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    day_marks = per_day.select("_day", F.max("_day_max").over(earlier_days).alias("_before_day"))
+    best_before = F.greatest(F.max("_max_event").over(within_day), F.col("_before_day"))
+    marks = (per_batch.join(day_marks, "_day")
+             .select("_batch", (best_before - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"))
+                     .alias("watermark")))
     window_end = F.timestamp_micros(
         F.unix_micros(bucket_start("event_timestamp", window_seconds))
         + F.lit(window_seconds * 1_000_000))
