@@ -29,3 +29,27 @@ def test_rule_matches_reference(spark, data_root, name, job, scale):
     n = compare_with_sql(job(spark, tables), tables, reference_sql(name), MONEY)
     if name != "threshold_sweep" and scale == "sf0.01":
         assert n > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_shared_scan_rule_set_equals_rule_by_rule(spark, data_root, scale):
+    from pyspark.sql import functions as F
+
+    from tollwatch.operators import rules as R
+    from tollwatch.sources.tables import read_calls
+
+    calls = read_calls(spark, f"{data_root}/{scale}")
+    rules = [
+        R.Rule("copy", "row"),
+        R.Rule("costly", "row", where="val_euro >= 9.5"),
+        R.Rule("t120", "tumbling", window_seconds=120, min_distinct_exclusive=3),
+        R.Rule("hop", "hopping", window_seconds=600, slide_seconds=240, min_distinct_exclusive=4,
+               called_label="Multiple"),
+        R.Rule("prem", "tumbling", where=F.col("selling_dest").endswith("_PREM"),
+               window_seconds=300, min_distinct_exclusive=2),
+    ]
+    rounded = lambda df: df.withColumn("val_euro", F.round("val_euro", 6))
+    shared = rounded(R.apply_rules_shared(calls, rules))
+    separate = rounded(R.apply_rules(calls, rules))
+    assert shared.count() == separate.count() > 0
+    assert shared.exceptAll(separate).count() == 0 and separate.exceptAll(shared).count() == 0

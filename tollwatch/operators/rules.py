@@ -201,7 +201,11 @@ def apply_rule(calls: DataFrame, rule: Rule) -> DataFrame:
 
 
 def apply_rules(calls: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Union of every rule's alerts (duplicates kept)."""
+    """Union of every rule's alerts (duplicates kept), one plan per rule.
+
+    Suits streams, where each rule keeps its own state; for batch runs
+    ``apply_rules_shared`` computes the same rows from one scan.
+    """
     plans = [apply_rule(calls, r).select(*ALERT_COLUMNS) for r in rules]
     if not plans:
         raise ValueError("no rules to apply")
@@ -211,6 +215,93 @@ def apply_rules(calls: DataFrame, rules: list[Rule]) -> DataFrame:
     return out
 
 
+def _condition(rule: Rule) -> Column:
+    if rule.where is None:
+        return F.lit(True)
+    return F.expr(rule.where) if isinstance(rule.where, str) else rule.where
+
+
+def _shared_row_alerts(calls: DataFrame, rules: list[Rule]) -> DataFrame:
+    names = F.array(*[F.when(_condition(r), F.lit(r.name)) for r in rules])
+    matched = F.filter(names, lambda name: name.isNotNull())
+    return (calls.where(F.col(EVENT_TIME).isNotNull())
+            .select("*", F.explode(matched).alias("_rule"))
+            .select("xdrid", "tenant", "val_euro", "duration", CALLER, CALLED,
+                    F.col("kafka_timestamp").alias("timestamp"),
+                    F.col(EVENT_TIME).alias("event_time"), "carrier_in", "carrier_out",
+                    "selling_dest", F.col("_rule").alias("rule_name")))
+
+
+def _shared_window_alerts(calls: DataFrame, rules: list[Rule]) -> DataFrame:
+    # One (rule, window start) slot per window a call can fall in; a slot is
+    # NULL when the rule's filter fails or the window does not hold the call.
+    t_us = F.unix_micros(EVENT_TIME)
+    slots = []
+    for i, r in enumerate(rules):
+        size_us = int(r.window_seconds) * 1_000_000
+        slide_us = int(r.slide_seconds if r.kind == "hopping" else r.window_seconds) * 1_000_000
+        last_start = t_us - F.pmod(t_us, F.lit(slide_us))
+        cond = F.coalesce(_condition(r), F.lit(False))
+        for j in range(-(-size_us // slide_us)):
+            start = last_start - F.lit(j * slide_us)
+            slots.append(F.when(cond & (start + F.lit(size_us) > t_us),
+                                F.struct(F.lit(i).alias("rule"), start.alias("start"))))
+    spec = alert_summary_spec()
+    rows = (calls.where(F.col(EVENT_TIME).isNotNull())
+            .select(F.explode(F.array(*slots)).alias("_w"), CALLER,
+                    F.col(CALLED).alias("_called"),
+                    *[e.alias(f"_s_{n}") for n, e in spec.sums.items()],
+                    *[e.alias(f"_m_{n}") for n, e in spec.maxes.items()])
+            .where(F.col("_w").isNotNull()))
+    keys = [F.col("_w.rule").alias("_rule"), F.col("_w.start").alias("_start")]
+    # The caller leads the grouping keys: the sort-based aggregation sorts on
+    # them in order, and a high-cardinality string gives a useful sort prefix.
+    pairs = (rows.groupBy(CALLER, "_called", *keys)
+             .agg(*[F.sum(f"_s_{n}").alias(f"_s_{n}") for n in spec.sums],
+                  *[F.max(f"_m_{n}").alias(f"_m_{n}") for n in spec.maxes]))
+    summary = (pairs.groupBy(CALLER, "_start", "_rule")
+               .agg(F.count("_called").alias("_distinct"),
+                    *[F.sum(f"_s_{n}").alias(n) for n in spec.sums],
+                    *[F.max(f"_m_{n}").alias(n) for n in spec.maxes]))
+
+    def per_rule(values):
+        return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("_rule") + 1)
+
+    thresholds = per_rule([int(r.min_distinct_exclusive) for r in rules])
+    return (summary.where(F.col("_distinct") > thresholds)
+            .select("xdrid", "tenant", "val_euro",
+                    F.col("duration").try_cast("int").alias("duration"), CALLER,
+                    per_rule([r.called_label for r in rules]).alias(CALLED),
+                    "timestamp", "event_time", "carrier_in", "carrier_out", "selling_dest",
+                    per_rule([r.name for r in rules]).alias("rule_name")))
+
+
+def apply_rules_shared(calls: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Every rule's alerts from one scan of the calls (batch).
+
+    Row rules: each call is emitted once per row rule it matches, in one
+    pass.  Window rules: each call is expanded into its (rule, window)
+    memberships, and one two-stage aggregation keyed by rule computes every
+    rule's exact distinct counts, sums and maxima together.  Same rows as
+    ``apply_rules``.
+    """
+    for r in rules:
+        r.validate()
+    if not rules:
+        raise ValueError("no rules to apply")
+    row_rules = [r for r in rules if r.kind == "row"]
+    window_rules = [r for r in rules if r.kind != "row"]
+    parts = []
+    if row_rules:
+        parts.append(_shared_row_alerts(calls, row_rules))
+    if window_rules:
+        parts.append(_shared_window_alerts(calls, window_rules))
+    out = parts[0].select(*ALERT_COLUMNS)
+    for p in parts[1:]:
+        out = out.unionByName(p.select(*ALERT_COLUMNS))
+    return out
+
+
 def current_rule_specs(specs: DataFrame) -> DataFrame:
     """The highest version of each rule name, if it is enabled."""
     latest = Window.partitionBy("rule_name").orderBy(F.col("version").desc())

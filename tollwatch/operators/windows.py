@@ -71,11 +71,14 @@ def caller_window_summary(calls: DataFrame, size_seconds: int,
                     F.col(caller).alias(caller), F.col(called).alias("_called"),
                     *[expr.alias(f"_s_{n}") for n, expr in spec.sums.items()],
                     *[expr.alias(f"_m_{n}") for n, expr in spec.maxes.items()]))
-    pairs = (rows.groupBy("window", caller, "_called")
+    # The caller leads the grouping keys: sort-based aggregation (string
+    # maxima) sorts on them in order, and a high-cardinality string gives a
+    # useful sort prefix where the window struct gives none.
+    pairs = (rows.groupBy(caller, "_called", "window")
              .agg(F.count(F.lit(1)).alias("_n"),
                   *[F.sum(f"_s_{n}").alias(f"_s_{n}") for n in sums],
                   *[F.max(f"_m_{n}").alias(f"_m_{n}") for n in maxes]))
-    return (pairs.groupBy("window", caller)
+    return (pairs.groupBy(caller, "window")
             .agg(F.sum("_n").alias("calls"),
                  F.count("_called").alias("distinct_called"),
                  *[F.sum(f"_s_{n}").alias(n) for n in sums],

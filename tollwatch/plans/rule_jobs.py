@@ -52,7 +52,7 @@ def simple_copy_broker_time_alerts(spark: SparkSession, tables_dir: str) -> Data
 def rule_set_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current enabled rule of ``rule_specs`` over the calls, one alert stream."""
     rules = R.rules_from_specs(read_table(spark, tables_dir, "rule_specs"))
-    return R.apply_rules(read_calls(spark, tables_dir), rules)
+    return R.apply_rules_shared(read_calls(spark, tables_dir), rules)
 
 
 def distinct_called_per_caller_window(spark: SparkSession, tables_dir: str) -> DataFrame:
