@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.helpers import compare_with_sql
+from tests.helpers import assert_same_rows, compare_with_sql, spark_rows
 from tollwatch.plans import reference_sql
 from tollwatch.plans import rule_jobs as J
 
@@ -48,8 +48,8 @@ def test_shared_scan_rule_set_equals_rule_by_rule(spark, data_root, scale):
         R.Rule("prem", "tumbling", where=F.col("selling_dest").endswith("_PREM"),
                window_seconds=300, min_distinct_exclusive=2),
     ]
-    rounded = lambda df: df.withColumn("val_euro", F.round("val_euro", 6))
-    shared = rounded(R.apply_rules_shared(calls, rules))
-    separate = rounded(R.apply_rules(calls, rules))
-    assert shared.count() == separate.count() > 0
-    assert shared.exceptAll(separate).count() == 0 and separate.exceptAll(shared).count() == 0
+    # Sums may differ in the last bits (addition order), so compare with a tolerance.
+    gc, g = spark_rows(R.apply_rules_shared(calls, rules))
+    wc, w = spark_rows(R.apply_rules(calls, rules))
+    assert len(g) > 0
+    assert_same_rows(gc, g, wc, w, MONEY)
