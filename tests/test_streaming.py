@@ -149,3 +149,30 @@ def test_pipeline_keeps_store_and_adds_rule_alerts(spark, sf001):
     kept = got.join(store.select("xdrid", F.col("processing_time").alias("_pt")), "xdrid")
     assert kept.where(~F.col("processing_time").eqNullSafe(F.col("_pt"))).count() == 0
     assert got.count() > store.count()
+
+
+def test_change_log_compaction_keeps_the_table(spark, odd, tmp_dir):
+    log = read_table(spark, odd, "window_alerts")
+    table = SR.window_alert_table(f"{tmp_dir}/wa")
+    table.write(log.where(F.col("seq") % 2 == 0), 0)
+    table.write(log.where(F.col("seq") % 2 == 1), 1)
+    want = store_jobs.current_window_alerts(spark, odd)
+    _same(table.read(spark), want)
+    table.compact(spark, 0)
+    _same(table.read(spark), want)
+    table.compact(spark, 1)
+    table.write(log.where(F.col("seq") % 2 == 1), 1)  # a replayed batch after compaction
+    _same(table.read(spark), want)
+
+
+def test_alert_table_compaction_keeps_the_table(spark, odd, tmp_dir):
+    store = read_table(spark, odd, "alert_store")
+    msgs = read_table(spark, odd, "alert_messages")
+    table = L.AlertTable(f"{tmp_dir}/alerts")
+    table.write(msgs.where(F.col("alert_offset") % 2 == 0), 0, ["alert_offset"])
+    table.compact(spark, store)
+    table.write(msgs.where(F.col("alert_offset") % 2 == 1), 1, ["alert_offset"])
+    want = store_jobs.loaded_alert_table(spark, odd)
+    _same(table.read(spark, store), want)
+    table.compact(spark, store)
+    _same(table.read(spark, store), want)
