@@ -176,3 +176,49 @@ def test_alert_table_compaction_keeps_the_table(spark, odd, tmp_dir):
     _same(table.read(spark, store), want)
     table.compact(spark, store)
     _same(table.read(spark, store), want)
+
+
+def test_late_call_splitter_matches_replay(spark, tmp_dir):
+    import datetime as dt
+
+    from tollwatch.operators.late import late_calls
+    from tollwatch.streaming.late import start_late_call_splitter
+
+    # Made-up calls delivered in three arrival batches (files).
+    t = lambda h, m, s=0: dt.datetime(2025, 4, 1, h, m, s)
+    batches = [
+        [("a1", t(5, 0), t(6, 0, 0)), ("a2", t(5, 5), t(6, 0, 1))],
+        [("a3", t(5, 10, 10), t(6, 0, 10))],
+        [("a4", t(5, 2), t(6, 0, 20)), ("a5", t(5, 11), t(6, 0, 21)), ("a6", None, t(6, 0, 22))],
+    ]
+    schema = "xdrid string, event_timestamp timestamp, kafka_timestamp timestamp"
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema).withColumn("raw_caller_number", F.lit("c")) \
+            .withColumn("raw_called_number", F.lit("d"))
+        df.coalesce(1).write.parquet(f"{tmp_dir}/in/part{i}")
+    stream = (spark.readStream.schema(spark.read.parquet(f"{tmp_dir}/in/part0").schema)
+              .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+              .parquet(f"{tmp_dir}/in"))
+    run_until_done([start_late_call_splitter(stream, f"{tmp_dir}/out", f"{tmp_dir}/cp")])
+    got = {r["xdrid"] for r in spark.read.parquet(f"{tmp_dir}/out/late").collect()}
+    everything = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_dir}/in")
+    replay = {r["xdrid"] for r in late_calls(everything).collect()}
+    assert got == replay == {"a4"}
+
+
+def test_archive_day_range_reads_only_those_partitions(spark, odd, tmp_dir, capsys):
+    import datetime as dt
+
+    decoded = decode_calls(read_table(spark, odd, "call_messages"))
+    table = L.call_archive_table(f"{tmp_dir}/archive")
+    table.write(L.archive_rows(decoded), 0)
+    days = (dt.date(2026, 3, 26), dt.date(2026, 3, 27))
+    scan = L.read_call_archive(spark, f"{tmp_dir}/archive", days=days)
+    scan.explain("formatted")
+    plan = capsys.readouterr().out
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert filters and "(day" in filters[0] and "2026-03-26" in filters[0] \
+        and "2026-03-27" in filters[0]
+    full = L.read_call_archive(spark, f"{tmp_dir}/archive")
+    want = full.where(F.col("day").between(F.lit(days[0]), F.lit(days[1])))
+    _same(scan, want)

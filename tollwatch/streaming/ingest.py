@@ -13,23 +13,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollwatch.operators.ingest import clean_call_cells, ingest_call_lines
-from tollwatch.sinks.topic import encode_calls
+from tollwatch.sinks.topic import ISO_MILLIS_Z, encode_calls
 from tollwatch.sources.call_files import stream_call_files
+from tollwatch.sources.legacy_files import stream_legacy_files
 from tollwatch.streaming.changelog import write_batch
-from tollwatch.streaming.runner import start_foreach_batch
+from tollwatch.streaming.runner import fan_out, start_foreach_batch
 
 
 def _sink(out_root: str, publish: bool):
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def calls(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_root}/calls", batch_id)
-        ledger = batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("calls"))
-        write_batch(ledger, f"{out_root}/ledger", batch_id)
-        if publish:
-            topic = encode_calls(batch.withColumn("kafka_timestamp", F.col("ingest_timestamp")),
-                                 keep=["ingest_timestamp"])
-            write_batch(topic.withColumnRenamed("ingest_timestamp", "timestamp"),
-                        f"{out_root}/topic", batch_id)
-    return write
+
+    def ledger(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("calls"))
+        write_batch(counts, f"{out_root}/ledger", batch_id)
+
+    def topic(batch: DataFrame, batch_id: int) -> None:
+        messages = encode_calls(batch.withColumn("kafka_timestamp", F.col("ingest_timestamp")),
+                                keep=["ingest_timestamp"])
+        write_batch(messages.withColumnRenamed("ingest_timestamp", "timestamp"),
+                    f"{out_root}/topic", batch_id)
+
+    return fan_out([calls, ledger, topic] if publish else [calls, ledger])
 
 
 def start_line_ingest(lines: DataFrame, out_root: str, checkpoint: str, publish: bool = True,
@@ -55,3 +60,28 @@ def start_file_ingest(spark, folder: str, out_root: str, checkpoint: str,
 
 def read_ingested(spark, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/calls").drop("batch_id")
+
+
+def encode_legacy_calls(calls: DataFrame) -> DataFrame:
+    """Legacy calls as unkeyed JSON topic messages (caller, called, timestamp)."""
+    value = F.to_json(F.struct("caller", "called", F.col("call_time").alias("timestamp")),
+                      {"timestampFormat": ISO_MILLIS_Z, "timeZone": "UTC"})
+    return calls.select(F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"))
+
+
+def start_legacy_ingest(spark, folder: str, out_root: str, checkpoint: str,
+                        delete_after_read: bool = False, trigger: str | None = "5 seconds"):
+    """Old three-column call files: publish each call and append it to its daily index.
+
+    Daily indexes are append-only partitions by ``day_name`` (one batch's rows
+    per ``batch_id``); input files stay in place unless ``delete_after_read``.
+    """
+    calls = stream_legacy_files(spark, folder, delete_after_read)
+
+    def daily_index(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out_root}/index", batch_id, ("day_name",))
+
+    def topic(batch: DataFrame, batch_id: int) -> None:
+        write_batch(encode_legacy_calls(batch), f"{out_root}/topic", batch_id)
+
+    return start_foreach_batch(calls, fan_out([daily_index, topic]), checkpoint, trigger)
