@@ -19,6 +19,7 @@ from tollwatch.functions.times import (
     bucket_count,
     bucket_start,
     first_bucket_micros,
+    utc_day,
 )
 
 # A dense top-k pads each bucket with at most ``k`` zero-count terms; the
@@ -167,3 +168,25 @@ def value_by_dense(calls: DataFrame, dim: str, start: datetime, end: datetime, s
                   .agg(F.sum("calls").alias("calls"), F.sum("sum_val_euro").alias("sum_val_euro")))
     counts = counts.withColumn("sum_val_euro", F.coalesce("sum_val_euro", F.lit(0.0)))
     return _top_per_bucket(counts, dim, k).select("bucket_start", dim, "calls", "sum_val_euro")
+
+
+def alert_rate_per_day(alerts: DataFrame, calls: DataFrame, by: str = "tenant") -> DataFrame:
+    """Alerts per 1,000 calls for each ``by`` value and UTC day of the call time.
+
+    Both sides are aggregated first and then combined by a union and one
+    more grouping (no join), so NULL ``by`` values line up as a group of
+    their own and days with calls but no alerts (or the reverse) stay.
+    """
+    per_alerts = (alerts.where(F.col("event_time").isNotNull())
+                  .groupBy(by, utc_day("event_time").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("alerts"))
+                  .withColumn("calls", F.lit(0).cast("long")))
+    per_calls = (calls.where(F.col("event_timestamp").isNotNull())
+                 .groupBy(by, utc_day("event_timestamp").alias("day"))
+                 .agg(F.count(F.lit(1)).alias("calls"))
+                 .withColumn("alerts", F.lit(0).cast("long")))
+    both = per_alerts.unionByName(per_calls).groupBy(by, "day").agg(
+        F.sum("calls").alias("calls"), F.sum("alerts").alias("alerts"))
+    return both.select(by, "day", "calls", "alerts",
+                       F.when(F.col("calls") > 0, F.col("alerts") * 1000.0 / F.col("calls"))
+                       .alias("alerts_per_1000_calls"))

@@ -99,3 +99,9 @@ def value_by_country_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country breakdown padded with zero-count countries: ten series per bucket."""
     return P.value_by_dense(_archive_in_range(spark, tables_dir), "paese_destinazione",
                             *CALL_RANGE, _auto(), k=10)
+
+
+def alert_rate_per_tenant_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per 1,000 calls for each tenant and day: which operator's traffic
+    makes the rules fire disproportionately."""
+    return P.alert_rate_per_day(_alerts(spark, tables_dir), read_calls(spark, tables_dir), "tenant")

@@ -25,3 +25,20 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """A database table (e.g. the alert table kept in PostgreSQL) through JDBC.
+
+    With ``partition_column`` and bounds the read is split into
+    ``num_partitions`` range queries run in parallel instead of one
+    connection pulling the whole table.  Needs the database's JDBC driver on
+    the classpath.
+    """
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                           upperBound=upper_bound, numPartitions=num_partitions,
+                           properties=properties)
