@@ -43,7 +43,9 @@ def archive_calls(calls: DataFrame, time_col: str = "ingest_timestamp",
         rows = rows.where((F.col(time_col) >= F.lit(lo)) & (F.col(time_col) < F.lit(hi)))
     rows = rows.withColumn("day", utc_day(time_col))
     keep = list(extra_order) + [c for c in CALL_COLUMNS + CALL_META_COLUMNS]
-    latest = latest_per_key(rows.select("day", *keep), ["day", "xdrid"],
+    # xdrid leads the keys: the sort-based merge sorts on them in order and a
+    # high-cardinality string gives a useful sort prefix.
+    latest = latest_per_key(rows.select("day", *keep), ["xdrid", "day"],
                             ["ingest_timestamp", "kafka_timestamp", *extra_order],
                             columns=["day", *keep])
     return latest.withColumn("day_name", day_name("day")).select(

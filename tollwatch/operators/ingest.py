@@ -114,3 +114,24 @@ def file_ledger(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.when(F.col("line_no") == 1, True)).alias("times_read"),
                  F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(~first_cell.eqNullSafe(HEADER_TENANT), True)).alias("calls")))
+
+
+# The call columns rules may use (the two opaque service columns left out).
+RULE_VISIBLE_COLUMNS = [
+    "tenant", "kafka_timestamp", "ingest_timestamp", "val_euro", "duration",
+    "economicUnitValue", "other_party_country", "routing_dest", "carrier_in", "carrier_out",
+    "selling_dest", "raw_caller_number", "raw_called_number", "paese_destinazione",
+    "event_timestamp", "xdrid", "event_type",
+]
+
+
+def project_calls(calls: DataFrame) -> DataFrame:
+    """The 17 call columns rules see, so scans read nothing else."""
+    return calls.select(*RULE_VISIBLE_COLUMNS)
+
+
+def archive_time(calls: DataFrame, text_col: str = "timestamp",
+                 ingest_col: str = "ingest_timestamp", default_zone: str = "Europe/Rome") -> Column:
+    """The time a call is archived under: its own time text when that parses,
+    else its ingest time."""
+    return F.coalesce(parse_iso_instant(F.col(text_col), default_zone), F.col(ingest_col))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tollwatch.functions.numbers import lenient_double, lenient_int
 from tollwatch.functions.times import parse_iso_instant
-from tollwatch.schemas import CALL_COLUMNS
+from tollwatch.schemas import ALERT_COLUMNS, CALL_COLUMNS
 
 # Payload fields the decoder knows; everything else in a message is ignored.
 PAYLOAD_TEXT_FIELDS = CALL_COLUMNS + ["event_type", "@timestamp"]
@@ -78,3 +78,22 @@ def decode_calls(records: DataFrame, default_zone: str = "UTC") -> DataFrame:
 def topic_calls(spark: SparkSession, path: str) -> DataFrame:
     """Decoded calls of a stored topic copy."""
     return decode_calls(read_topic_table(spark, path))
+
+
+def decode_alerts(records: DataFrame) -> DataFrame:
+    """Alert rows from alert-topic records, shaped like arriving alert messages.
+
+    The 12 alert fields are read leniently (missing or bad fields give
+    NULL); both times stay text so the loader parses either time format;
+    ``alert_offset`` is the record offset and ``received_at`` its broker time.
+    Records whose value is not a JSON object are skipped.
+    """
+    ddl = ", ".join(f"`{c}` STRING" for c in ALERT_COLUMNS)
+    p = F.from_json(F.col("value").cast("string"), ddl, {"mode": "PERMISSIVE"})
+    rows = records.select(F.col("offset").alias("alert_offset"),
+                          F.col("timestamp").alias("received_at"), p.alias("p"))
+    typed = {c: F.col(f"p.{c}") for c in ALERT_COLUMNS}
+    typed["val_euro"] = lenient_double(typed["val_euro"], thousands=False)
+    typed["duration"] = lenient_int(typed["duration"])
+    out = rows.select("alert_offset", *[typed[c].alias(c) for c in ALERT_COLUMNS], "received_at")
+    return out.where(F.coalesce(*[F.col(c).cast("string") for c in ALERT_COLUMNS]).isNotNull())
