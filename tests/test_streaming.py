@@ -222,3 +222,53 @@ def test_archive_day_range_reads_only_those_partitions(spark, odd, tmp_dir, caps
     full = L.read_call_archive(spark, f"{tmp_dir}/archive")
     want = full.where(F.col("day").between(F.lit(days[0]), F.lit(days[1])))
     _same(scan, want)
+
+
+def test_batch_archive_writes_are_idempotent(spark, odd, tmp_dir):
+    from tollwatch.sinks.archive import write_call_archive
+
+    calls = read_table(spark, odd, "call_records")
+    write_call_archive(calls, f"{tmp_dir}/archive", 0)
+    write_call_archive(calls, f"{tmp_dir}/archive", 0)
+    write_call_archive(calls, f"{tmp_dir}/archive", 1)  # the same input applied again
+    got = L.read_call_archive(spark, f"{tmp_dir}/archive").drop("partition", "offset")
+    _same(got, store_jobs.daily_call_archive(spark, odd))
+
+
+def test_rule_versions_get_their_own_checkpoints():
+    a = R.Rule("high_frequency_caller", "tumbling", window_seconds=600, min_distinct_exclusive=10)
+    b = R.Rule("high_frequency_caller", "tumbling", window_seconds=600, min_distinct_exclusive=12,
+               version=2)
+    assert a.checkpoint_name != b.checkpoint_name
+    assert R.Rule("odd name/x").checkpoint_name == "odd_name_x-v1"
+
+
+def test_stream_high_frequency_publishes_alert_messages(spark, sf001):
+    import json
+
+    got = S.stream_high_frequency_alerts(spark, sf001)
+    root = got.inputFiles()[0].split("/out/")[0]
+    topic = spark.read.parquet(f"{root}/alert_topic")
+    assert topic.count() == got.count() > 0
+    first = json.loads(topic.first()["value"])
+    assert first["rule_name"] == "high_frequency_caller" and first["raw_called_number"] == "multiple"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_simple_copy_flow_stream_equals_batch(spark, data_root, scale, tmp_dir):
+    from tollwatch.streaming.pipeline import start_simple_copy_flow
+
+    tables = f"{data_root}/{scale}"
+    store = read_table(spark, tables, "alert_store")
+    records = read_table(spark, tables, "call_messages")
+    records.orderBy("partition", "offset").repartitionByRange(3, "offset") \
+        .write.parquet(f"{tmp_dir}/topic")
+    stream = (spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1)
+              .parquet(f"{tmp_dir}/topic"))
+    table = L.AlertTable(f"{tmp_dir}/alerts")
+    run_until_done([start_simple_copy_flow(stream, table, f"{tmp_dir}/cp")])
+    got = table.read(spark, store)
+    want = store_jobs.call_topic_simple_copy_alert_table(spark, tables)
+    _same(got.drop("processing_time"), want.drop("processing_time"))
+    kept = got.join(store.select("xdrid", F.col("processing_time").alias("_pt")), "xdrid")
+    assert kept.where(~F.col("processing_time").eqNullSafe(F.col("_pt"))).count() == 0

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollwatch.operators import rules as R
-from tollwatch.streaming.changelog import ChangeLogTable
+from tollwatch.sinks.topic import encode_alerts
+from tollwatch.streaming.changelog import ChangeLogTable, stage_batch, write_batch
 from tollwatch.streaming.runner import start_foreach_batch, start_to_parquet
 from tollwatch.schemas import WINDOW_ALERT_COLUMNS
 
@@ -27,12 +28,25 @@ def with_event_time(calls: DataFrame, column: str = "event_timestamp",
 
 
 def start_rule(calls: DataFrame, rule: R.Rule, out_root: str, checkpoint_root: str,
-               trigger: str | None = "availableNow", delay: str = WATERMARK_DELAY):
-    """Start one rule version, appending its alerts under ``out_root/<rule>-v<n>``."""
+               trigger: str | None = "availableNow", delay: str = WATERMARK_DELAY,
+               topic_path: str | None = None):
+    """Start one rule version, appending its alerts under ``out_root/<rule>-v<n>``.
+
+    With ``topic_path`` each micro-batch's alerts are also published as JSON
+    alert messages (a Parquet topic copy, one replaceable partition per
+    batch); a restart resumes from the checkpoint without repeating alerts.
+    """
     alerts = R.apply_rule(with_event_time(calls, delay=delay), rule)
     name = rule.checkpoint_name
-    return start_to_parquet(alerts, f"{out_root}/{name}", f"{checkpoint_root}/{name}",
-                            trigger, name=None)
+    if topic_path is None:
+        return start_to_parquet(alerts, f"{out_root}/{name}", f"{checkpoint_root}/{name}",
+                                trigger)
+
+    def rows_then_publish(batch: DataFrame, batch_id: int) -> None:
+        written = stage_batch(batch, f"{out_root}/{name}", batch_id)
+        write_batch(encode_alerts(written), f"{topic_path}/{name}", batch_id)
+
+    return start_foreach_batch(alerts, rows_then_publish, f"{checkpoint_root}/{name}", trigger)
 
 
 def start_rule_set(calls: DataFrame, rules: list[R.Rule], out_root: str, checkpoint_root: str,
