@@ -30,9 +30,3 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str],
     return merged.select(*[F.col(c) if c in keys else F.col(f"_latest.`{c}`").alias(c)
                            for c in columns])
 
-
-def first_value(order: list[Column | str], value: str) -> Column:
-    """Aggregate expression: ``value`` of the row with the least ``order``."""
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    return F.min(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-                          F.col(value).alias("_v")))["_v"]

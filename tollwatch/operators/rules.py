@@ -222,10 +222,11 @@ def _condition(rule: Rule) -> Column:
 
 
 def _shared_row_alerts(calls: DataFrame, rules: list[Rule]) -> DataFrame:
+    # One slot per row rule: its name when the call matches, else NULL.
     names = F.array(*[F.when(_condition(r), F.lit(r.name)) for r in rules])
-    matched = F.filter(names, lambda name: name.isNotNull())
     return (calls.where(F.col(EVENT_TIME).isNotNull())
-            .select("*", F.explode(matched).alias("_rule"))
+            .select("*", F.explode(names).alias("_rule"))
+            .where(F.col("_rule").isNotNull())
             .select("xdrid", "tenant", "val_euro", "duration", CALLER, CALLED,
                     F.col("kafka_timestamp").alias("timestamp"),
                     F.col(EVENT_TIME).alias("event_time"), "carrier_in", "carrier_out",
