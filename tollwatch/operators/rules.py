@@ -26,8 +26,10 @@ from tollwatch.operators.windows import (
     CALLER,
     CALLED,
     EVENT_TIME,
+    WindowSlot,
     WindowSummarySpec,
     caller_window_summary,
+    multi_window_summary,
 )
 from tollwatch.schemas import ALERT_COLUMNS
 
@@ -234,42 +236,16 @@ def _shared_row_alerts(calls: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def _shared_window_alerts(calls: DataFrame, rules: list[Rule]) -> DataFrame:
-    # One (rule, window start) slot per window a call can fall in; a slot is
-    # NULL when the rule's filter fails or the window does not hold the call.
-    t_us = F.unix_micros(EVENT_TIME)
-    slots = []
-    for i, r in enumerate(rules):
-        size_us = int(r.window_seconds) * 1_000_000
-        slide_us = int(r.slide_seconds if r.kind == "hopping" else r.window_seconds) * 1_000_000
-        last_start = t_us - F.pmod(t_us, F.lit(slide_us))
-        cond = F.coalesce(_condition(r), F.lit(False))
-        for j in range(-(-size_us // slide_us)):
-            start = last_start - F.lit(j * slide_us)
-            slots.append(F.when(cond & (start + F.lit(size_us) > t_us),
-                                F.struct(F.lit(i).alias("rule"), start.alias("start"))))
-    spec = alert_summary_spec()
-    rows = (calls.where(F.col(EVENT_TIME).isNotNull())
-            .select(F.explode(F.array(*slots)).alias("_w"), CALLER,
-                    F.col(CALLED).alias("_called"),
-                    *[e.alias(f"_s_{n}") for n, e in spec.sums.items()],
-                    *[e.alias(f"_m_{n}") for n, e in spec.maxes.items()])
-            .where(F.col("_w").isNotNull()))
-    keys = [F.col("_w.rule").alias("_rule"), F.col("_w.start").alias("_start")]
-    # The caller leads the grouping keys: the sort-based aggregation sorts on
-    # them in order, and a high-cardinality string gives a useful sort prefix.
-    pairs = (rows.groupBy(CALLER, "_called", *keys)
-             .agg(*[F.sum(f"_s_{n}").alias(f"_s_{n}") for n in spec.sums],
-                  *[F.max(f"_m_{n}").alias(f"_m_{n}") for n in spec.maxes]))
-    summary = (pairs.groupBy(CALLER, "_start", "_rule")
-               .agg(F.count("_called").alias("_distinct"),
-                    *[F.sum(f"_s_{n}").alias(n) for n in spec.sums],
-                    *[F.max(f"_m_{n}").alias(n) for n in spec.maxes]))
+    slots = [WindowSlot(int(r.window_seconds),
+                        int(r.slide_seconds) if r.kind == "hopping" else None,
+                        _condition(r) if r.where is not None else None) for r in rules]
+    summary = multi_window_summary(calls, slots, alert_summary_spec())
 
     def per_rule(values):
-        return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("_rule") + 1)
+        return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("_slot") + 1)
 
     thresholds = per_rule([int(r.min_distinct_exclusive) for r in rules])
-    return (summary.where(F.col("_distinct") > thresholds)
+    return (summary.where(F.col("distinct_called") > thresholds)
             .select("xdrid", "tenant", "val_euro",
                     F.col("duration").try_cast("int").alias("duration"), CALLER,
                     per_rule([r.called_label for r in rules]).alias(CALLED),

@@ -85,6 +85,66 @@ def caller_window_summary(calls: DataFrame, size_seconds: int,
                  *[F.max(f"_m_{n}").alias(n) for n in maxes]))
 
 
+@dataclass(frozen=True)
+class WindowSlot:
+    """One window family of a multi-window summary.
+
+    ``where`` limits which calls count for this family (None keeps all).
+    """
+
+    size_seconds: int
+    slide_seconds: int | None = None
+    where: Column | None = None
+
+
+def multi_window_summary(calls: DataFrame, slots: list[WindowSlot],
+                         spec: WindowSummarySpec | None = None,
+                         time_col: str = EVENT_TIME, caller: str = CALLER,
+                         called: str = CALLED) -> DataFrame:
+    """``caller_window_summary`` for several window families from one scan.
+
+    Each call is expanded into its (slot, window) memberships with plain
+    arithmetic (epoch-aligned starts, as ``window()`` computes them), then
+    one two-stage aggregation keyed by slot computes every family's exact
+    distinct counts, sums and maxima.  Output: ``_slot`` (index into
+    ``slots``), ``window_start``, ``window_end``, the caller, ``calls``,
+    ``distinct_called`` and the spec's sums and maxima.
+    """
+    spec = spec or WindowSummarySpec()
+    t_us = F.unix_micros(time_col)
+    members = []
+    for i, slot in enumerate(slots):
+        size_us = int(slot.size_seconds) * 1_000_000
+        slide_us = int(slot.slide_seconds or slot.size_seconds) * 1_000_000
+        last_start = t_us - F.pmod(t_us, F.lit(slide_us))
+        keep = F.lit(True) if slot.where is None else F.coalesce(slot.where, F.lit(False))
+        for j in range(-(-size_us // slide_us)):
+            start = last_start - F.lit(j * slide_us)
+            members.append(F.when(keep & (start + F.lit(size_us) > t_us), F.struct(
+                F.lit(i).alias("slot"), start.alias("start"), F.lit(size_us).alias("size"))))
+    rows = (calls.where(F.col(time_col).isNotNull())
+            .select(F.explode(F.array(*members)).alias("_w"), F.col(caller).alias(caller),
+                    F.col(called).alias("_called"),
+                    *[e.alias(f"_s_{n}") for n, e in spec.sums.items()],
+                    *[e.alias(f"_m_{n}") for n, e in spec.maxes.items()])
+            .where(F.col("_w").isNotNull()))
+    # The caller leads the grouping keys (a useful sort prefix for the
+    # sort-based aggregation that string maxima need).
+    pairs = (rows.groupBy(caller, "_called", F.col("_w.start").alias("_start"),
+                          F.col("_w.slot").alias("_slot"), F.col("_w.size").alias("_size"))
+             .agg(F.count(F.lit(1)).alias("_n"),
+                  *[F.sum(f"_s_{n}").alias(f"_s_{n}") for n in spec.sums],
+                  *[F.max(f"_m_{n}").alias(f"_m_{n}") for n in spec.maxes]))
+    summary = (pairs.groupBy(caller, "_start", "_slot", "_size")
+               .agg(F.sum("_n").alias("calls"), F.count("_called").alias("distinct_called"),
+                    *[F.sum(f"_s_{n}").alias(n) for n in spec.sums],
+                    *[F.max(f"_m_{n}").alias(n) for n in spec.maxes]))
+    return summary.select(
+        "_slot", F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.col("_size")).alias("window_end"),
+        caller, "calls", "distinct_called", *spec.sums, *spec.maxes)
+
+
 def distinct_called_per_caller_window(calls: DataFrame, size_seconds: int = 600,
                                       slide_seconds: int | None = None) -> DataFrame:
     """Calls and exact distinct called numbers per caller and window."""
@@ -117,35 +177,34 @@ def threshold_sweep(calls: DataFrame, window_minutes: list[int] = (2, 10),
                     thresholds: range = range(1, 31)) -> DataFrame:
     """How many (caller, window) alerts and callers each threshold would raise.
 
-    For each window size the exact distinct counts are reduced to two small
-    histograms (groups per distinct count, callers per maximum distinct
-    count) before thresholds are applied, so the threshold expansion touches
-    histogram bins, never calls.  Zero rows are padded from a generated grid.
+    One scan and one multi-window summary give every window size's exact
+    distinct counts; they are reduced to two small histograms (groups per
+    distinct count, callers per maximum distinct count) before thresholds
+    are applied, so the threshold expansion touches histogram bins, never
+    calls.  Zero rows are padded from a generated grid.
     """
     lo, hi = min(thresholds), max(thresholds)
     spark = calls.sparkSession
-    parts = []
-    for minutes in window_minutes:
-        groups = caller_window_summary(calls, int(minutes) * 60).select(CALLER, "distinct_called")
-        by_group = groups.groupBy("distinct_called").agg(F.count(F.lit(1)).alias("n"))
-        by_caller = (groups.groupBy(CALLER).agg(F.max("distinct_called").alias("distinct_called"))
-                     .groupBy("distinct_called").agg(F.count(F.lit(1)).alias("n")))
-        for kind, hist in (("alerts", by_group), ("callers", by_caller)):
-            parts.append(
-                hist.where(F.col("distinct_called") > lo)
-                .select(F.lit(int(minutes)).alias("window_minutes"),
-                        F.explode(F.sequence(F.lit(lo),
-                                             F.least(F.col("distinct_called") - 1, F.lit(hi))))
-                        .alias("threshold"),
-                        F.when(F.lit(kind == "alerts"), F.col("n")).otherwise(0).alias("alerts"),
-                        F.when(F.lit(kind == "callers"), F.col("n")).otherwise(0).alias("callers")))
+    sizes = [int(m) for m in window_minutes]
+    groups = (multi_window_summary(calls, [WindowSlot(m * 60) for m in sizes])
+              .select(F.element_at(F.array(*[F.lit(m) for m in sizes]), F.col("_slot") + 1)
+                      .alias("window_minutes"), CALLER, "distinct_called"))
+    by_group = (groups.groupBy("window_minutes", "distinct_called")
+                .agg(F.count(F.lit(1)).alias("alerts"), F.lit(0).cast("long").alias("callers")))
+    by_caller = (groups.groupBy("window_minutes", CALLER)
+                 .agg(F.max("distinct_called").alias("distinct_called"))
+                 .groupBy("window_minutes", "distinct_called")
+                 .agg(F.lit(0).cast("long").alias("alerts"), F.count(F.lit(1)).alias("callers")))
+    bins = by_group.unionByName(by_caller).where(F.col("distinct_called") > lo)
+    expanded = bins.select(
+        "window_minutes",
+        F.explode(F.sequence(F.lit(lo), F.least(F.col("distinct_called") - 1, F.lit(hi))))
+        .alias("threshold"), "alerts", "callers")
     grid = (spark.range(lo, hi + 1).select(F.col("id").cast("int").alias("threshold"))
-            .select(F.explode(F.array(*[F.lit(int(m)) for m in window_minutes]))
-                    .alias("window_minutes"), "threshold",
-                    F.lit(0).cast("long").alias("alerts"), F.lit(0).cast("long").alias("callers")))
-    out = grid
-    for p in parts:
-        out = out.unionByName(p.select("window_minutes", F.col("threshold").cast("int"),
-                                       F.col("alerts").cast("long"), F.col("callers").cast("long")))
-    return (out.groupBy("window_minutes", "threshold")
+            .select(F.explode(F.array(*[F.lit(m) for m in sizes])).alias("window_minutes"),
+                    "threshold", F.lit(0).cast("long").alias("alerts"),
+                    F.lit(0).cast("long").alias("callers")))
+    return (grid.unionByName(expanded.select("window_minutes", F.col("threshold").cast("int"),
+                                             "alerts", "callers"))
+            .groupBy("window_minutes", "threshold")
             .agg(F.sum("alerts").alias("alerts"), F.sum("callers").alias("callers")))
