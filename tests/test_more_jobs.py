@@ -72,6 +72,13 @@ def test_wide_record_archive_days(spark):
     assert got[2]["day_name"] == "calls-2026.03.30"
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_file_ledger_matches_sql(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    compare_with_sql(ingest_jobs.cdr_file_ledger(spark, tables), tables,
+                     reference_sql("cdr_file_ledger"))
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_file_ledger(spark, data_root, scale):
     tables = f"{data_root}/{scale}"

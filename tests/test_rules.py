@@ -19,6 +19,9 @@ CASES = [
     ("simple_copy_broker_time_alerts", J.simple_copy_broker_time_alerts),
     ("distinct_called_per_caller_window", J.distinct_called_per_caller_window),
     ("threshold_sweep", J.threshold_sweep),
+    ("rule_set_alerts", J.rule_set_alerts),
+    ("late_calls_under_watermark", J.late_calls_under_watermark),
+    ("top_callers_by_calls", J.top_callers_by_calls),
 ]
 
 

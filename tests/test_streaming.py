@@ -272,3 +272,16 @@ def test_simple_copy_flow_stream_equals_batch(spark, data_root, scale, tmp_dir):
     _same(got.drop("processing_time"), want.drop("processing_time"))
     kept = got.join(store.select("xdrid", F.col("processing_time").alias("_pt")), "xdrid")
     assert kept.where(~F.col("processing_time").eqNullSafe(F.col("_pt"))).count() == 0
+
+
+@pytest.mark.parametrize("name,job", [
+    ("stream_high_frequency_alerts", S.stream_high_frequency_alerts),
+    ("stream_hopping_alerts", S.stream_hopping_alerts),
+    ("stream_top_caller_table", S.stream_top_caller_table),
+    ("stream_rule_set_alerts", S.stream_rule_set_alerts),
+], ids=lambda v: v if isinstance(v, str) else "")
+def test_stream_jobs_match_reference_sql_on_odd_rows(spark, odd, name, job):
+    from tests.helpers import compare_with_sql
+    from tollwatch.plans import reference_sql
+
+    compare_with_sql(job(spark, odd), odd, reference_sql(name), MONEY)

@@ -13,6 +13,7 @@ from tollwatch.operators import rules as R
 from tollwatch.operators import screening as S
 from tollwatch.operators import windows as W
 from tollwatch.operators.late import late_calls
+from tollwatch.session import use_utc
 from tollwatch.sources.tables import read_calls, read_table
 
 
@@ -50,7 +51,11 @@ def simple_copy_broker_time_alerts(spark: SparkSession, tables_dir: str) -> Data
 
 
 def rule_set_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every current enabled rule of ``rule_specs`` over the calls, one alert stream."""
+    """Every current enabled rule of ``rule_specs`` over the calls, one alert stream.
+
+    Rule filters are evaluated with the session clock in UTC.
+    """
+    use_utc(spark)
     rules = R.rules_from_specs(read_table(spark, tables_dir, "rule_specs"))
     return R.apply_rules_shared(read_calls(spark, tables_dir), rules)
 

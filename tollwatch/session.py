@@ -62,3 +62,9 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def use_utc(spark: SparkSession) -> SparkSession:
+    """Evaluate session-zone expressions (rule filters such as ``hour()``) in UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
