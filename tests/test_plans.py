@@ -53,3 +53,19 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     for unused in ("op35", "routing_dest", "paese_destinazione", "ingest_timestamp"):
         assert unused not in scan
     assert "PushedFilters: [IsNotNull(event_timestamp)]" in scan
+
+
+@pytest.mark.parametrize("job,needed", [
+    (report_jobs.value_by_country, {"paese_destinazione", "val_euro"}),
+    (report_jobs.summary_statistics, {"val_euro", "duration"}),
+    (report_jobs.dense_date_histogram, set()),
+    (store_jobs.archive_days, {"raw_caller_number", "val_euro", "event_timestamp"}),
+])
+def test_archive_panels_read_only_their_columns(spark, sf0001, capsys, job, needed):
+    job(spark, sf0001).explain("formatted")
+    lines = capsys.readouterr().out.splitlines()
+    schema = next(line for line in lines if line.startswith("ReadSchema: struct<"))
+    read = {f.split(":", 1)[0] for f in schema[len("ReadSchema: struct<"):-1].split(",")}
+    assert read == needed | {"xdrid", "ingest_timestamp", "kafka_timestamp"}, read
+    pushed = next(line for line in lines if line.startswith("PushedFilters:"))
+    assert "GreaterThanOrEqual(ingest_timestamp" in pushed or job is store_jobs.archive_days

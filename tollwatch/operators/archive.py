@@ -27,7 +27,8 @@ def day_bounds(start_day: date, end_day: date) -> tuple[datetime, datetime]:
 
 
 def archive_calls(calls: DataFrame, time_col: str = "ingest_timestamp",
-                  extra_order: list[str] = (), days: tuple[date, date] | None = None) -> DataFrame:
+                  extra_order: list[str] = (), days: tuple[date, date] | None = None,
+                  columns: list[str] | None = None) -> DataFrame:
     """Latest call per (UTC day of ``time_col``, xdrid); NULL xdrids are not archived.
 
     Versions are ordered by ingest time, then broker time, then
@@ -36,20 +37,28 @@ def archive_calls(calls: DataFrame, time_col: str = "ingest_timestamp",
     as a plain time-range filter, so it reaches the Parquet scan and prunes
     row groups, and is exact because a day's archive depends only on that
     day's rows.
+
+    ``columns`` names the call columns a consumer needs (default: all).  Only
+    those are carried through the merge, so the scan reads only them; among
+    versions with equal times the one with the greatest of those columns is
+    kept.
     """
     rows = calls.where(F.col("xdrid").isNotNull() & F.col(time_col).isNotNull())
     if days is not None:
         lo, hi = day_bounds(*days)
         rows = rows.where((F.col(time_col) >= F.lit(lo)) & (F.col(time_col) < F.lit(hi)))
     rows = rows.withColumn("day", utc_day(time_col))
-    keep = list(extra_order) + [c for c in CALL_COLUMNS + CALL_META_COLUMNS]
+    wanted = set(columns) if columns is not None else set(CALL_COLUMNS + CALL_META_COLUMNS)
+    wanted |= {"xdrid", "ingest_timestamp", "kafka_timestamp"}
+    call_columns = [c for c in CALL_COLUMNS + CALL_META_COLUMNS if c in wanted]
+    keep = list(extra_order) + call_columns
     # xdrid leads the keys: the sort-based merge sorts on them in order and a
     # high-cardinality string gives a useful sort prefix.
     latest = latest_per_key(rows.select("day", *keep), ["xdrid", "day"],
                             ["ingest_timestamp", "kafka_timestamp", *extra_order],
                             columns=["day", *keep])
     return latest.withColumn("day_name", day_name("day")).select(
-        *extra_order, *CALL_COLUMNS, *CALL_META_COLUMNS, "day", "day_name")
+        *extra_order, *call_columns, "day", "day_name")
 
 
 def archive_day_counts(archive: DataFrame, late_after_seconds: int = 3600) -> DataFrame:

@@ -4,23 +4,10 @@ WITH archive AS (
     SELECT c.*, CAST(ingest_timestamp AS DATE) AS day,
            row_number() OVER (PARTITION BY CAST(ingest_timestamp AS DATE), xdrid
                               ORDER BY ingest_timestamp DESC, kafka_timestamp DESC,
-                                       -- equal times: the greatest other columns, NULL lowest
-                                       tenant DESC NULLS LAST,
+                                       -- equal times: the greatest carried columns, NULL lowest
                                        val_euro DESC NULLS LAST,
-                                       duration DESC NULLS LAST,
-                                       economicUnitValue DESC NULLS LAST,
-                                       other_party_country DESC NULLS LAST,
-                                       routing_dest DESC NULLS LAST,
-                                       service_type__desc DESC NULLS LAST,
-                                       op35 DESC NULLS LAST,
-                                       carrier_in DESC NULLS LAST,
-                                       carrier_out DESC NULLS LAST,
-                                       selling_dest DESC NULLS LAST,
                                        raw_caller_number DESC NULLS LAST,
-                                       raw_called_number DESC NULLS LAST,
-                                       paese_destinazione DESC NULLS LAST,
-                                       event_timestamp DESC NULLS LAST,
-                                       event_type DESC NULLS LAST) AS rn
+                                       event_timestamp DESC NULLS LAST) AS rn
     FROM call_records c
     WHERE xdrid IS NOT NULL AND ingest_timestamp IS NOT NULL) WHERE rn = 1
 )

@@ -22,15 +22,18 @@ DETAIL_FILTERS = {"carrier_in": "", "carrier_out": "CR00_ALTAIR", "selling_dest"
 # Call dashboard range (inclusive).
 CALL_RANGE = (parse_utc("2026-03-24 00:00:00"), parse_utc("2026-03-31 23:59:59.999"))
 HOURLY = 3600
+MEASURES = ["val_euro", "duration"]
 
 
 def _alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "alert_store")
 
 
-def _archive_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _archive_in_range(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Archive rows of the call range's days, carrying only ``columns``."""
     start, end = CALL_RANGE
-    return archive_calls(read_calls(spark, tables_dir), days=(start.date(), end.date()))
+    return archive_calls(read_calls(spark, tables_dir), days=(start.date(), end.date()),
+                         columns=columns)
 
 
 def top5_carrier_in(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,17 +63,19 @@ def alert_details_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_duration_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly summed call value and duration, empty hours included."""
-    return P.value_duration_over_time(_archive_in_range(spark, tables_dir), *CALL_RANGE, HOURLY)
+    return P.value_duration_over_time(_archive_in_range(spark, tables_dir, MEASURES),
+                                      *CALL_RANGE, HOURLY)
 
 
 def summary_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly calls, total and mean value, total and mean duration."""
-    return P.summary_statistics(_archive_in_range(spark, tables_dir), *CALL_RANGE, HOURLY)
+    return P.summary_statistics(_archive_in_range(spark, tables_dir, MEASURES), *CALL_RANGE,
+                                HOURLY)
 
 
 def dense_date_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls per automatically sized bucket, empty buckets included."""
-    return P.date_histogram(_archive_in_range(spark, tables_dir), *CALL_RANGE, "auto")
+    return P.date_histogram(_archive_in_range(spark, tables_dir, []), *CALL_RANGE, "auto")
 
 
 def _auto() -> int:
@@ -79,26 +84,26 @@ def _auto() -> int:
 
 def value_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bucket, the ten destination countries with most calls and their value."""
-    return P.value_by(_archive_in_range(spark, tables_dir), "paese_destinazione", *CALL_RANGE,
-                      _auto(), k=10)
+    calls = _archive_in_range(spark, tables_dir, ["val_euro", "paese_destinazione"])
+    return P.value_by(calls, "paese_destinazione", *CALL_RANGE, _auto(), k=10)
 
 
 def value_by_carrier_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bucket, the ten outbound carriers with most calls and their value."""
-    return P.value_by(_archive_in_range(spark, tables_dir), "carrier_out", *CALL_RANGE,
-                      _auto(), k=10)
+    calls = _archive_in_range(spark, tables_dir, ["val_euro", "carrier_out"])
+    return P.value_by(calls, "carrier_out", *CALL_RANGE, _auto(), k=10)
 
 
 def value_by_routing_dest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bucket, the ten routing destinations with most calls and their value."""
-    return P.value_by(_archive_in_range(spark, tables_dir), "routing_dest", *CALL_RANGE,
-                      _auto(), k=10)
+    calls = _archive_in_range(spark, tables_dir, ["val_euro", "routing_dest"])
+    return P.value_by(calls, "routing_dest", *CALL_RANGE, _auto(), k=10)
 
 
 def value_by_country_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country breakdown padded with zero-count countries: ten series per bucket."""
-    return P.value_by_dense(_archive_in_range(spark, tables_dir), "paese_destinazione",
-                            *CALL_RANGE, _auto(), k=10)
+    calls = _archive_in_range(spark, tables_dir, ["val_euro", "paese_destinazione"])
+    return P.value_by_dense(calls, "paese_destinazione", *CALL_RANGE, _auto(), k=10)
 
 
 def alert_rate_per_tenant_day(spark: SparkSession, tables_dir: str) -> DataFrame:
