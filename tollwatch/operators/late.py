@@ -6,12 +6,14 @@ window already ended at or before that watermark is dropped by the state
 store.  ``late_calls`` replays that rule over stored calls, forming
 micro-batches from arrival time, to set those rows aside and count them.
 
-Plan: one aggregate gives each arrival batch its greatest event time.  The
-running maximum over earlier batches is taken in two levels so no task sees
-every batch: within each day (window partitioned by day), and across days
-over one row per day.  A join on the batch id brings the watermark back to
-the calls (the batch table is small and adaptive execution broadcasts it
-once its real size is known).
+Plan: one aggregate gives each arrival batch its greatest event time; that
+small table (one row per batch) is checkpointed to the shared checkpoint
+folder so the calls are scanned for it once.  The running maximum over
+earlier batches is taken in two levels so no task sees every batch: within
+each day (window partitioned by day), and across days over one row per day.
+A join on the batch id brings the watermark back to the calls (the batch
+table is small and adaptive execution broadcasts it once its real size is
+known).
 """
 
 from __future__ import annotations
@@ -38,7 +40,8 @@ def late_calls(calls: DataFrame, window_seconds: int = 600, delay_seconds: int =
                                           / F.lit(trigger_seconds * 1_000_000)).cast("long")))
     batches_per_day = max(1, 86_400 // int(trigger_seconds))
     per_batch = (rows.groupBy("_batch").agg(F.max("event_timestamp").alias("_max_event"))
-                 .withColumn("_day", F.floor(F.col("_batch") / F.lit(batches_per_day))))
+                 .withColumn("_day", F.floor(F.col("_batch") / F.lit(batches_per_day)))
+                 .checkpoint())
     within_day = Window.partitionBy("_day").orderBy("_batch").rowsBetween(
         Window.unboundedPreceding, -1)
     per_day = per_batch.groupBy("_day").agg(F.max("_max_event").alias("_day_max"))

@@ -178,33 +178,32 @@ def threshold_sweep(calls: DataFrame, window_minutes: list[int] = (2, 10),
     """How many (caller, window) alerts and callers each threshold would raise.
 
     One scan and one multi-window summary give every window size's exact
-    distinct counts; they are reduced to two small histograms (groups per
-    distinct count, callers per maximum distinct count) before thresholds
-    are applied, so the threshold expansion touches histogram bins, never
-    calls.  Zero rows are padded from a generated grid.
+    distinct counts.  Each caller then gets fixed-size conditional counts
+    (its windows above each threshold, and its greatest distinct count),
+    which sum per window size; the thresholds never multiply rows, and no
+    intermediate result is used twice.
     """
-    lo, hi = min(thresholds), max(thresholds)
-    spark = calls.sparkSession
     sizes = [int(m) for m in window_minutes]
+    ts = list(thresholds)
     groups = (multi_window_summary(calls, [WindowSlot(m * 60) for m in sizes])
               .select(F.element_at(F.array(*[F.lit(m) for m in sizes]), F.col("_slot") + 1)
                       .alias("window_minutes"), CALLER, "distinct_called"))
-    by_group = (groups.groupBy("window_minutes", "distinct_called")
-                .agg(F.count(F.lit(1)).alias("alerts"), F.lit(0).cast("long").alias("callers")))
-    by_caller = (groups.groupBy("window_minutes", CALLER)
-                 .agg(F.max("distinct_called").alias("distinct_called"))
-                 .groupBy("window_minutes", "distinct_called")
-                 .agg(F.lit(0).cast("long").alias("alerts"), F.count(F.lit(1)).alias("callers")))
-    bins = by_group.unionByName(by_caller).where(F.col("distinct_called") > lo)
-    expanded = bins.select(
-        "window_minutes",
-        F.explode(F.sequence(F.lit(lo), F.least(F.col("distinct_called") - 1, F.lit(hi))))
-        .alias("threshold"), "alerts", "callers")
-    grid = (spark.range(lo, hi + 1).select(F.col("id").cast("int").alias("threshold"))
-            .select(F.explode(F.array(*[F.lit(m) for m in sizes])).alias("window_minutes"),
-                    "threshold", F.lit(0).cast("long").alias("alerts"),
-                    F.lit(0).cast("long").alias("callers")))
-    return (grid.unionByName(expanded.select("window_minutes", F.col("threshold").cast("int"),
-                                             "alerts", "callers"))
+    per_caller = groups.groupBy("window_minutes", CALLER).agg(
+        F.max("distinct_called").alias("_max"),
+        *[F.count(F.when(F.col("distinct_called") > t, 1)).alias(f"_a{t}") for t in ts])
+    totals = per_caller.groupBy("window_minutes").agg(
+        *[F.sum(f"_a{t}").alias(f"_a{t}") for t in ts],
+        *[F.count(F.when(F.col("_max") > t, 1)).alias(f"_c{t}") for t in ts])
+    found = totals.select("window_minutes", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("threshold"), F.col(f"_a{t}").alias("alerts"),
+                 F.col(f"_c{t}").alias("callers")) for t in ts])).alias("_r"))
+    grid = calls.sparkSession.createDataFrame(
+        [(m, t, 0, 0) for m in sizes for t in ts],
+        "window_minutes int, threshold int, alerts bigint, callers bigint")
+    return (grid.unionByName(found.select(
+                F.col("window_minutes").cast("int").alias("window_minutes"),
+                F.col("_r.threshold").cast("int").alias("threshold"),
+                F.col("_r.alerts").cast("long").alias("alerts"),
+                F.col("_r.callers").cast("long").alias("callers")))
             .groupBy("window_minutes", "threshold")
             .agg(F.sum("alerts").alias("alerts"), F.sum("callers").alias("callers")))
