@@ -76,3 +76,39 @@ def test_results_do_not_depend_on_row_order_or_partitions(spark, rows, parts, rn
         ac, av = spark_rows(build(a))
         bc, bv = spark_rows(build(b))
         assert_same_rows(ac, av, bc, bv, ("val_euro",))
+
+
+# Made-up time texts: ISO shapes with and without offsets, dates around both
+# Europe/Rome clock changes, impossible dates, and junk.
+iso_text = st.builds(
+    lambda y, mo, d, h, mi, s, frac, sep, zone: f"{y}-{mo}-{d}{sep}{h}:{mi}{s}{frac}{zone}",
+    st.sampled_from(["2025", "2026"]), st.sampled_from(["01", "03", "10", "02", "13"]),
+    st.sampled_from(["15", "29", "30", "26", "25", "31"]),
+    st.sampled_from(["00", "01", "02", "03", "23", "24"]), st.sampled_from(["00", "30", "59"]),
+    st.sampled_from(["", ":00", ":59", ":07"]),
+    st.sampled_from(["", ".1", ".123", ".123456", ".9999999"]),
+    st.sampled_from(["T", " "]),
+    st.sampled_from(["", "Z", "+02:00", "+0200", "-05:30", "+01", "+1"]))
+time_text = st.one_of(iso_text, st.sampled_from(["junk", "2026", "", "27/03/2026 11:25", " 2026-03-29T02:30:00 "]))
+number_text = st.one_of(
+    st.floats(-1e6, 1e6, allow_nan=False).map(lambda v: f"{v:.3f}"),
+    st.integers(-10**12, 10**12).map(str),
+    st.sampled_from(["1,234.5", "12.7", "-3.9", ".5", "5.", "1e3", "n/a", "abc", "", " 7 ", "+4",
+                     "-", "1,2,3", "2147483648", "-2147483648", "99999999999"]))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(time_text, min_size=1, max_size=40), st.lists(number_text, min_size=1, max_size=40))
+def test_parsers_equal_plain_python(spark, times, numbers):
+    from tests import reference_impl as ref
+    from tollwatch.functions.numbers import lenient_double, lenient_int
+    from tollwatch.functions.times import parse_iso_instant
+
+    tdf = spark.createDataFrame([(t,) for t in times], "t string")
+    for zone in ("Europe/Rome", "UTC"):
+        got = [r[0] for r in tdf.select(parse_iso_instant("t", zone)).collect()]
+        assert got == [ref.parse_iso(t, zone) for t in times]
+    ndf = spark.createDataFrame([(n,) for n in numbers], "n string")
+    got = ndf.select(lenient_double("n"), lenient_int("n")).collect()
+    for (d, i), n in zip(got, numbers):
+        assert d == ref.parse_double(n) and i == ref.parse_int(n), n
