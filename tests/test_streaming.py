@@ -279,6 +279,7 @@ def test_simple_copy_flow_stream_equals_batch(spark, data_root, scale, tmp_dir):
     ("stream_hopping_alerts", S.stream_hopping_alerts),
     ("stream_top_caller_table", S.stream_top_caller_table),
     ("stream_rule_set_alerts", S.stream_rule_set_alerts),
+    ("stream_call_archive", S.stream_call_archive),
 ], ids=lambda v: v if isinstance(v, str) else "")
 def test_stream_jobs_match_reference_sql_on_odd_rows(spark, odd, name, job):
     from tests.helpers import compare_with_sql
