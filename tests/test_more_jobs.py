@@ -259,3 +259,12 @@ def test_late_calls_brute_force(spark, odd):
         top = max(r[1] for r in batches[b])
         best = top if best is None or top > best else best
     assert got == want and len(want) > 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name,job", [("legacy_calls", ingest_jobs.legacy_calls),
+                                      ("wide_record_calls", ingest_jobs.wide_record_calls)],
+                         ids=["legacy", "wide"])
+def test_file_parsers_match_reference_sql(spark, data_root, scale, name, job):
+    tables = f"{data_root}/{scale}"
+    compare_with_sql(job(spark, tables), tables, reference_sql(name), ("val_euro",))
