@@ -69,3 +69,12 @@ def test_archive_panels_read_only_their_columns(spark, sf0001, capsys, job, need
     assert read == needed | {"xdrid", "ingest_timestamp", "kafka_timestamp"}, read
     pushed = next(line for line in lines if line.startswith("PushedFilters:"))
     assert "GreaterThanOrEqual(ingest_timestamp" in pushed or job is store_jobs.archive_days
+
+
+@pytest.mark.parametrize("job", [report_jobs.value_by_country, report_jobs.value_by_carrier_out,
+                                 report_jobs.value_by_country_dense])
+def test_per_bucket_top_k_is_limited_before_its_shuffle(spark, sf0001, job):
+    # A partial group limit keeps at most k rows per bucket and task before
+    # rows are shuffled by bucket, so a bucket with many values cannot pile
+    # them onto one task.
+    assert _plan(job(spark, sf0001)).count("WindowGroupLimit") == 2
