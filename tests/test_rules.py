@@ -22,6 +22,7 @@ CASES = [
     ("rule_set_alerts", J.rule_set_alerts),
     ("late_calls_under_watermark", J.late_calls_under_watermark),
     ("top_callers_by_calls", J.top_callers_by_calls),
+    ("flagged_window_profile", J.flagged_window_profile),
 ]
 
 

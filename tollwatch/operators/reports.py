@@ -21,6 +21,7 @@ from tollwatch.functions.times import (
     first_bucket_micros,
     utc_day,
 )
+from tollwatch.operators.windows import caller_window_summary
 
 # A dense top-k pads each bucket with at most ``k`` zero-count terms; the
 # terms it may need are the k smallest overall, fetched as a bounded list.
@@ -190,3 +191,31 @@ def alert_rate_per_day(alerts: DataFrame, calls: DataFrame, by: str = "tenant")
     return both.select(by, "day", "calls", "alerts",
                        F.when(F.col("calls") > 0, F.col("alerts") * 1000.0 / F.col("calls"))
                        .alias("alerts_per_1000_calls"))
+
+
+def flagged_window_profile(calls: DataFrame, window_seconds: int = 600, threshold: int = 10,
+                           step_seconds: int = 60) -> DataFrame:
+    """Minute-by-minute activity inside every window the high-frequency rule flags.
+
+    For each flagged (caller, window): per ``step_seconds`` bucket, the calls
+    and the exact distinct called numbers.  Calls are first reduced to
+    (caller, window, step, called) counts with map-side combining; only
+    those pre-aggregated rows meet the flagged windows, in a null-safe semi
+    join (a NULL caller is a caller of its own), so a caller with a third
+    of all calls never sends its raw calls through the join.
+    """
+    flagged = (caller_window_summary(calls, window_seconds)
+               .where(F.col("distinct_called") > F.lit(int(threshold)))
+               .select(F.col("raw_caller_number").alias("_caller"),
+                       F.col("window.start").alias("_window")))
+    pairs = (calls.where(F.col("event_timestamp").isNotNull())
+             .select("raw_caller_number",
+                     bucket_start("event_timestamp", window_seconds).alias("window_start"),
+                     bucket_start("event_timestamp", step_seconds).alias("step_start"),
+                     "raw_called_number")
+             .groupBy("raw_caller_number", "window_start", "step_start", "raw_called_number")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    kept = pairs.join(flagged, F.col("raw_caller_number").eqNullSafe(F.col("_caller"))
+                      & (F.col("window_start") == F.col("_window")), "left_semi")
+    return (kept.groupBy("raw_caller_number", "window_start", "step_start")
+            .agg(F.sum("_n").alias("calls"), F.count("raw_called_number").alias("distinct_called")))

@@ -13,6 +13,7 @@ from tollwatch.operators import rules as R
 from tollwatch.operators import screening as S
 from tollwatch.operators import windows as W
 from tollwatch.operators.late import late_calls
+from tollwatch.operators.reports import flagged_window_profile as flagged_profile
 from tollwatch.session import use_utc
 from tollwatch.sources.tables import read_calls, read_table
 
@@ -90,3 +91,9 @@ def late_calls_under_watermark(spark: SparkSession, tables_dir: str) -> DataFram
     in 5-second micro-batches) after their window closed under the 5-second
     watermark."""
     return late_calls(read_calls(spark, tables_dir), 600, 5, 5, "kafka_timestamp")
+
+
+def flagged_window_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute inside each window the 10-minute high-frequency rule flags:
+    calls and distinct called numbers, for analysts triaging alerts."""
+    return flagged_profile(read_calls(spark, tables_dir), 600, 10, 60)
