@@ -57,3 +57,33 @@ def test_shared_scan_rule_set_equals_rule_by_rule(spark, data_root, scale):
     wc, w = spark_rows(R.apply_rules(calls, rules))
     assert len(g) > 0
     assert_same_rows(gc, g, wc, w, MONEY)
+
+
+def test_rules_with_having_conditions(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tollwatch.operators import rules as R
+    from tollwatch.operators.windows import caller_window_summary
+    from tollwatch.sources.tables import read_calls
+
+    calls = read_calls(spark, f"{data_root}/odd")
+    rules = [
+        R.Rule("busy_and_costly", "tumbling", window_seconds=600, min_distinct_exclusive=3,
+               having="calls > 5 AND val_euro > 20"),
+        R.Rule("many_calls", "hopping", window_seconds=600, slide_seconds=300,
+               having=F.col("calls") >= 12),
+    ]
+    gc, g = spark_rows(R.apply_rules_shared(calls, rules))
+    wc, w = spark_rows(R.apply_rules(calls, rules))
+    assert_same_rows(gc, g, wc, w, MONEY)
+    s = caller_window_summary(calls, 600, None, R.alert_summary_spec())
+    want = s.where((F.col("distinct_called") > 3) & (F.col("calls") > 5)
+                   & (F.col("val_euro") > 20)).count()
+    assert want > 0 and sum(1 for r in g if r[-1] == "busy_and_costly") == want
+    s = caller_window_summary(calls, 600, 300, R.alert_summary_spec())
+    assert sum(1 for r in g if r[-1] == "many_calls") == s.where(F.col("calls") >= 12).count()
+    try:
+        R.Rule("nothing", "tumbling", window_seconds=60).validate()
+        raise AssertionError("a window rule without a condition must be refused")
+    except ValueError:
+        pass

@@ -50,8 +50,13 @@ class Rule:
     """A fraud rule.
 
     ``where`` is a Spark SQL boolean expression (or a Column) over call
-    columns; None keeps every call.  Window rules need ``window_seconds`` and
-    ``min_distinct_exclusive``; hopping rules also ``slide_seconds``.
+    columns; None keeps every call.  Window rules need ``window_seconds``;
+    hopping rules also ``slide_seconds``.  A window alerts when its exact
+    distinct called numbers exceed ``min_distinct_exclusive`` and, if set,
+    ``having`` holds: a boolean expression over the window's ``calls``,
+    ``distinct_called``, summed ``val_euro`` and summed ``duration`` (for
+    example ``"calls > 50 AND val_euro > 100"``).  At least one of the two
+    must be given.
     """
 
     name: str
@@ -62,6 +67,7 @@ class Rule:
     min_distinct_exclusive: int | None = None
     called_label: str = MULTIPLE
     version: int = 1
+    having: str | Column | None = None
 
     def validate(self) -> "Rule":
         if self.kind not in RULE_KINDS:
@@ -69,8 +75,9 @@ class Rule:
         if self.kind != "row":
             if not self.window_seconds or self.window_seconds <= 0:
                 raise ValueError(f"rule {self.name!r}: window rules need window_seconds > 0")
-            if self.min_distinct_exclusive is None:
-                raise ValueError(f"rule {self.name!r}: window rules need min_distinct_exclusive")
+            if self.min_distinct_exclusive is None and self.having is None:
+                raise ValueError(f"rule {self.name!r}: window rules need min_distinct_exclusive "
+                                 "or having")
         if self.kind == "hopping":
             if not self.slide_seconds or self.slide_seconds <= 0:
                 raise ValueError(f"rule {self.name!r}: hopping rules need slide_seconds > 0")
@@ -124,9 +131,16 @@ def alert_summary_spec() -> WindowSummarySpec:
                "timestamp": F.col("kafka_timestamp"), "event_time": F.col(EVENT_TIME)})
 
 
-def window_alerts(calls: DataFrame, size_seconds: int, threshold: int,
+def _having(having: str | Column | None) -> Column:
+    if having is None:
+        return F.lit(True)
+    return F.coalesce(F.expr(having) if isinstance(having, str) else having, F.lit(False))
+
+
+def window_alerts(calls: DataFrame, size_seconds: int, threshold: int | None,
                   slide_seconds: int | None = None, rule_name: str = HIGH_FREQUENCY,
-                  called_label: str = MULTIPLE, with_bounds: bool = False) -> DataFrame:
+                  called_label: str = MULTIPLE, with_bounds: bool = False,
+                  having: str | Column | None = None) -> DataFrame:
     """Alerts for callers with more than ``threshold`` distinct numbers in a window.
 
     Each descriptive column is its own greatest non-NULL value, so one alert
@@ -135,6 +149,9 @@ def window_alerts(calls: DataFrame, size_seconds: int, threshold: int,
     times of the window.
     """
     summary = caller_window_summary(calls, size_seconds, slide_seconds, alert_summary_spec())
+    fires = _having(having)
+    if threshold is not None:
+        fires = fires & (F.col("distinct_called") > F.lit(int(threshold)))
     cols = [
         F.col("xdrid"), F.col("tenant"), F.col("val_euro"),
         F.col("duration").try_cast("int").alias("duration"),
@@ -145,7 +162,7 @@ def window_alerts(calls: DataFrame, size_seconds: int, threshold: int,
     if with_bounds:
         cols += [F.col("window.start").alias("window_start"),
                  F.col("window.end").alias("window_end")]
-    return summary.where(F.col("distinct_called") > F.lit(int(threshold))).select(*cols)
+    return summary.where(fires).select(*cols)
 
 
 def high_frequency_caller(calls: DataFrame, size_seconds: int = 600, threshold: int = 10,
@@ -198,8 +215,9 @@ def apply_rule(calls: DataFrame, rule: Rule) -> DataFrame:
     if rule.kind == "row":
         return simple_copy(src, rule.name)
     slide = rule.slide_seconds if rule.kind == "hopping" else None
-    return window_alerts(src, int(rule.window_seconds), int(rule.min_distinct_exclusive),
-                         slide, rule.name, rule.called_label)
+    threshold = None if rule.min_distinct_exclusive is None else int(rule.min_distinct_exclusive)
+    return window_alerts(src, int(rule.window_seconds), threshold, slide, rule.name,
+                         rule.called_label, having=rule.having)
 
 
 def apply_rules(calls: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -244,8 +262,14 @@ def _shared_window_alerts(calls: DataFrame, rules: list[Rule]) -> DataFrame:
     def per_rule(values):
         return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("_slot") + 1)
 
-    thresholds = per_rule([int(r.min_distinct_exclusive) for r in rules])
-    return (summary.where(F.col("distinct_called") > thresholds)
+    fires = F.lit(False)
+    for i, r in enumerate(rules):
+        rule_fires = _having(r.having)
+        if r.min_distinct_exclusive is not None:
+            distinct = F.col("distinct_called") > F.lit(int(r.min_distinct_exclusive))
+            rule_fires = rule_fires & distinct
+        fires = fires | ((F.col("_slot") == F.lit(i)) & rule_fires)
+    return (summary.where(fires)
             .select("xdrid", "tenant", "val_euro",
                     F.col("duration").try_cast("int").alias("duration"), CALLER,
                     per_rule([r.called_label for r in rules]).alias(CALLED),
