@@ -29,7 +29,8 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="python -m tollwatch", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="python -m tollwatch",
+                                     description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder with one Parquet dataset per table")
     parser.add_argument("out_path", nargs="?", help="where to write the result as Parquet")

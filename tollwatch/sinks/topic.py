@@ -41,7 +41,8 @@ def encode_alerts(alerts: DataFrame, time_format: str = "iso") -> DataFrame:
     fmt = {"iso": ISO_MILLIS_Z, "sql": SQL_MILLIS}[time_format]
     value = F.to_json(F.struct(*[F.col(c) for c in ALERT_COLUMNS]),
                       {"timestampFormat": fmt, "timeZone": "UTC", "ignoreNullFields": "false"})
-    return alerts.select(F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"))
+    return alerts.select(F.lit(None).cast("binary").alias("key"),
+                         value.cast("binary").alias("value"))
 
 
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str,

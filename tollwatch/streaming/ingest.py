@@ -66,7 +66,8 @@ def encode_legacy_calls(calls: DataFrame) -> DataFrame:
     """Legacy calls as unkeyed JSON topic messages (caller, called, timestamp)."""
     value = F.to_json(F.struct("caller", "called", F.col("call_time").alias("timestamp")),
                       {"timestampFormat": ISO_MILLIS_Z, "timeZone": "UTC"})
-    return calls.select(F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"))
+    return calls.select(F.lit(None).cast("binary").alias("key"),
+                        value.cast("binary").alias("value"))
 
 
 def start_legacy_ingest(spark, folder: str, out_root: str, checkpoint: str,
