@@ -19,7 +19,7 @@ def spark():
                "spark.sql.warehouse.dir": f"{scratch}/warehouse",
                "spark.driver.memory": "4g"})
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

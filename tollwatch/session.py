@@ -47,8 +47,11 @@ def build_session(app_name: str = "tollwatch", master: str | None = None,
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    A folder set later with ``SparkContext.setCheckpointDir`` also counts.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
