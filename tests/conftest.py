@@ -15,8 +15,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tollwatch-tests-")
     session = build_session(
         "tollwatch-tests", master="local[4]", shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-               "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+        extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse",
                "spark.driver.memory": "4g"})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
