@@ -87,3 +87,19 @@ def test_rules_with_having_conditions(spark, data_root):
         raise AssertionError("a window rule without a condition must be refused")
     except ValueError:
         pass
+
+
+def test_rule_table_with_having_column(spark):
+    from tollwatch.operators import rules as R
+
+    # Made-up rule table: two versions of one rule, the newest with a having condition.
+    specs = spark.createDataFrame(
+        [("busy", 1, "tumbling", None, 600, None, 3, "multiple", True, None),
+         ("busy", 2, "tumbling", None, 600, None, None, "multiple", True, "calls > 20"),
+         ("off", 1, "row", None, None, None, None, None, False, None)],
+        "rule_name string, version int, rule_kind string, filter_sql string, "
+        "window_seconds int, slide_seconds int, min_distinct_exclusive int, "
+        "called_label string, enabled boolean, having_sql string")
+    rules = R.rules_from_specs(specs)
+    assert [(r.name, r.version, r.having, r.min_distinct_exclusive) for r in rules] == [
+        ("busy", 2, "calls > 20", None)]

@@ -319,9 +319,11 @@ def rules_from_specs(specs: DataFrame) -> list[Rule]:
     """Current enabled rules of a rule table, as ``Rule`` values.
 
     The table is configuration, so it is brought to the driver to build one
-    plan per rule; its size is checked first.
+    plan per rule; its size is checked first.  An optional ``having_sql``
+    column carries window-level conditions.
     """
     current = current_rule_specs(specs).orderBy("rule_name")
+    has_having = "having_sql" in specs.columns
     rows = current.limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
         raise ValueError(f"rule table has more than {MAX_RULES} current rules")
@@ -332,5 +334,6 @@ def rules_from_specs(specs: DataFrame) -> list[Rule]:
             window_seconds=r["window_seconds"], slide_seconds=r["slide_seconds"],
             min_distinct_exclusive=r["min_distinct_exclusive"],
             called_label=r["called_label"] if r["called_label"] is not None else MULTIPLE,
-            version=r["version"]).validate())
+            version=r["version"],
+            having=r["having_sql"] if has_having else None).validate())
     return rules
