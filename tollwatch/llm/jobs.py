@@ -14,6 +14,8 @@ from tollwatch.llm import (
     license_scan,
     near_dedup,
     secret_scan,
+    suffix_dedup,
+    toxicity,
 )
 from tollwatch.session import table_path
 
@@ -55,3 +57,15 @@ def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def toxic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity learned from three quarters of the labelled documents, scored for all."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = F.coalesce(F.expr(HELD_OUT), F.lit(False))
+    model = toxicity.fit(docs, labels.where(~held_out))
+    return toxicity.score_documents(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suffix_dedup.strip_repeats(read(spark, tables_dir, "documents"))
