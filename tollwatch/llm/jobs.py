@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tollwatch.llm import (
     byte_bpe,
     decontamination,
+    fingerprints,
+    html_extraction,
     language_id,
     license_scan,
     near_dedup,
@@ -69,3 +71,11 @@ def toxic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suffix_dedup.strip_repeats(read(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fingerprints.fingerprint_documents(read(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return html_extraction.extract_main_text(read(spark, tables_dir, "pages"))
