@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-TABLE_BYTES = 128 << 20  # bound of the cost table; contexts beyond it are the rarest ones
+TABLE_BYTES = 24 << 20  # bound of the cost table; contexts beyond it are the rarest ones
 
 
 def _grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
