@@ -240,7 +240,8 @@ def test_rule_versions_get_their_own_checkpoints():
     b = R.Rule("high_frequency_caller", "tumbling", window_seconds=600, min_distinct_exclusive=12,
                version=2)
     assert a.checkpoint_name != b.checkpoint_name
-    assert R.Rule("odd name/x").checkpoint_name == "odd_name_x-v1"
+    names = {R.Rule(n).checkpoint_name for n in ("night calls", "night_calls", "night/calls", "night+20calls")}
+    assert len(names) == 4 and not any("/" in n for n in names)
 
 
 def test_stream_high_frequency_publishes_alert_messages(spark, sf001):

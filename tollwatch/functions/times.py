@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # ISO-8601 date-time: date, 'T' (or a space), hours and minutes, optional
 # seconds and fraction, optional 'Z' or numeric offset (+hh, +hhmm, +hh:mm).
 ISO_INSTANT_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$")
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:[0-5]\d([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$")
 _ZONE_PATTERN = r"(Z|[+-]\d{2}(:?\d{2})?)$"
 _FRACTION_PATTERN = r"^[^.,]*:\d{2}[.,](\d+)"
 

@@ -15,6 +15,7 @@ Rule kinds:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,9 +86,8 @@ class Rule:
 
     @property
     def checkpoint_name(self) -> str:
-        """Stable name for this rule version's streaming state."""
-        safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in self.name)
-        return f"{safe}-v{self.version}"
+        """Stable name for this rule version's streaming state; different names stay different."""
+        return f"{quote(self.name, safe='').replace('%', '+')}-v{self.version}"
 
 
 def _filter(calls: DataFrame, where: str | Column | None) -> DataFrame:
@@ -289,7 +289,7 @@ def apply_rules_shared(calls: DataFrame, rules: list[Rule]) -> DataFrame:
     for r in rules:
         r.validate()
     if not rules:
-        raise ValueError("no rules to apply")
+        return simple_copy(calls).select(*ALERT_COLUMNS).where(F.lit(False))
     row_rules = [r for r in rules if r.kind == "row"]
     window_rules = [r for r in rules if r.kind != "row"]
     parts = []
@@ -310,23 +310,16 @@ def current_rule_specs(specs: DataFrame) -> DataFrame:
             .where((F.col("_rank") == 1) & F.col("enabled")).drop("_rank"))
 
 
-# A rule table is configuration (one row per rule version); more rows than
-# this means the table is not a rule table.
-MAX_RULES = 10_000
-
-
 def rules_from_specs(specs: DataFrame) -> list[Rule]:
     """Current enabled rules of a rule table, as ``Rule`` values.
 
     The table is configuration, so it is brought to the driver to build one
-    plan per rule; its size is checked first.  An optional ``having_sql``
+    plan per rule.  An optional ``having_sql``
     column carries window-level conditions.
     """
     current = current_rule_specs(specs).orderBy("rule_name")
     has_having = "having_sql" in specs.columns
-    rows = current.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} current rules")
+    rows = current.collect()
     rules = []
     for r in rows:
         rules.append(Rule(

@@ -19,9 +19,18 @@ def read_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a stream: its files become micro-batch input."""
-    schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A stored table read as a stream: its files become micro-batch input.
+
+    A table is a folder of part files or a single file.  Spark streams
+    folders only, so a single file is picked by name from the folder around it.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        tables_dir = path
+    else:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir)

@@ -58,7 +58,9 @@ def decode_calls(records: DataFrame, default_zone: str = "UTC") -> DataFrame:
     Records with no value, non-objects and objects where no known field
     parses are skipped.  Redelivered records stay (one row per record).
     """
-    payload = F.from_json(F.col("value").cast("string"), _payload_ddl(), {"mode": "PERMISSIVE"})
+    text = F.col("value").cast("string")
+    payload = F.when(text.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.from_json(
+        text, _payload_ddl(), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
     p = records.select("partition", "offset", F.col("timestamp").alias("kafka_timestamp"),
                        payload.alias("p"))
     typed = {c: F.col(f"p.`{c}`") for c in CALL_COLUMNS}
