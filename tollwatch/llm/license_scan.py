@@ -23,14 +23,14 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 TEMPLATES = {
     "apache": "licensed under the apache license version 2 0",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "cc-by": "licensed under cc by 4 0",
+    "cc-by": "creative commons attribution 4 0 international license",
     "cc-by-nc": "licensed under cc by nc 4 0",
     "cc-by-sa": "licensed under cc by sa 4 0",
     "gpl": "this work is licensed under the gnu general public license version 3",
     "mit": "released under the mit license",
     "mpl": "subject to the terms of the mozilla public license v 2 0",
 }
-CONTAINMENT = 0.85
+CONTAINMENT = 0.9
 
 
 def _lower(column: str):
