@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 300_000
+SLICE = 250  # documents handled together, which bounds a task's memory
 
 
 def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -133,7 +134,7 @@ def _with_ids(docs: DataFrame, ranks_path: str, digest: bool) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = _on_worker(ranks_file)
-        for batch in batches:
+        for batch in (b.iloc[i:i + SLICE] for b in batches for i in range(0, len(b), SLICE)):
             ids = bpe.encode_batch([t if isinstance(t, str) else None for t in batch["text"]])
             if not digest:
                 yield batch.assign(token_ids=ids)
