@@ -107,7 +107,8 @@ class ItemIndex:
         segments = set()
         for i in np.flatnonzero(total[ends] - total[starts] >= THRESHOLD - 1e-9):
             terms = set(ids[starts[i]:ends[i]].tolist()) - {0}
-            segments.update(self.retrieve(list(terms), THRESHOLD))
+            if self.most[list(terms)].sum() >= THRESHOLD - 1e-9:
+                segments.update(self.retrieve(list(terms), THRESHOLD))
         if not segments:
             return []
         runs = _runs(words)
