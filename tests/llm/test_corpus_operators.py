@@ -104,6 +104,18 @@ def test_near_copies_against_brute_force(spark):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(label))
 
 
+def test_crowded_buckets_give_pairs_with_common_rare_shingles(spark):
+    rng = random.Random(5)
+    shared = [f"s{k}" for k in range(60)]  # a passage that all texts hold
+    texts = []
+    for i in range(40):
+        words = shared + [f"w{i}x{k}" for k in range(60)]
+        texts += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:rng.randrange(112, 120)]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = near_dedup._sharing_rare_shingles(docs.selectExpr("doc_id", "doc_id as component"), docs).distinct().collect()
+    assert {tuple(r) for r in found} == {(2 * i, 2 * i + 1) for i in range(40)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     def text(toxic):

@@ -8,7 +8,9 @@ sets.  Documents with equal sets are handled as one until the end.
 
 Instead of all pairs of a bucket, each member is compared with the bucket's
 most central one.  Only members that are still in different components after
-that are compared with each other, so no link is lost in large groups.
+that are compared with each other.  In crowded buckets, which a passage that
+many texts share can fill, only those are compared that have one of their
+rarest shingles in common, as all similar sets do.
 
 Null, empty and white-space texts have an empty set and link with nothing.
 Rows with the same doc_id count as one document with its greatest text.
@@ -20,13 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType
 
 REGISTERS, BAND_ROWS = 120, 5  # misses a pair of similarity 0.85 once in a million
 BASE = 1.005
 PERCENT = 85
+CROWD = 32  # members of a bucket that are still compared pair by pair
 ESTIMATE_MARGIN = 0.17  # four standard errors of an estimate near the threshold
 
 _rng = np.random.default_rng(7)
@@ -105,6 +108,11 @@ def _shingle_bytes(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: shingles(text).tobytes())
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _shingle_list(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: shingles(text).view(np.int64))
+
+
 @F.pandas_udf(BooleanType())
 def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     def similar(x: bytes, y: bytes) -> bool:
@@ -144,6 +152,25 @@ def _verify(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame
         _linked("ia", "ib")).select("a", "b")
 
 
+def _sharing_rare_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (doc_id, other_id) of members (doc_id, component) that can be similar, each from another component.
+
+    If two sets are similar enough, the rarest shingles of both, as many as
+    may be missing and one more, have a shingle in common.
+    """
+    items = docs.join(members, "doc_id").select(
+        "doc_id", "component", F.explode(_shingle_list("text")).alias("item")).checkpoint()
+    common = items.groupBy("item").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rarest = Window.partitionBy("doc_id").orderBy("n", "item")
+    size = F.max("rank").over(Window.partitionBy("doc_id"))
+    first = items.join(common, "item").withColumn("rank", F.dense_rank().over(rarest)).withColumn("size", size).where(
+        (F.col("rank") <= F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1) & (F.col("low") < F.col("high"))).select(
+        "item", "doc_id", "component", "size").checkpoint()
+    other = first.select("item", F.col("doc_id").alias("other_id"), F.col("component").alias("other"), F.col("size").alias("other_size"))
+    return first.join(other, "item").where("component < other").where(
+        F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * PERCENT).select("doc_id", "other_id")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept), one row per document."""
     docs = docs.select("doc_id", "text")
@@ -162,10 +189,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = components(links)
     placed = shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = placed.join(mixed.select("band"), "band")
-    other = rest.select("band", F.col("doc_id").alias("other_id"), F.col("component").alias("other"))
-    more = pairs(rest.join(other, "band").where("component < other"), "doc_id", "other_id")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.count("*").alias("members")).where("low < high")
+    rest = placed.join(mixed.select("band", "members"), "band").checkpoint()
+    few = rest.where(F.col("members") <= CROWD)
+    other = few.select("band", F.col("doc_id").alias("other_id"), F.col("component").alias("other"))
+    crowd = rest.where(F.col("members") > CROWD).select("doc_id", "component").distinct()
+    more = pairs(few.join(other, "band").where("component < other").select("doc_id", "other_id").union(
+        _sharing_rare_shingles(crowd, docs)), "doc_id", "other_id")
     found = components(links.union(_verify(more, one, docs)))
     classes = sets.join(found, sets.first_id == found.id, "left").select(
         "set_key", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
