@@ -9,11 +9,12 @@ sets.  Documents with equal sets are handled as one until the end.
 Instead of all pairs of a bucket, each member is compared with the bucket's
 most central one.  Only members that are still in different components after
 that are compared with each other.  In crowded buckets, which a passage that
-many texts share can fill, only those are compared that have one of their
-rarest shingles in common, as all similar sets do.
+many texts share can fill, only those are compared whose rarest shingles leave
+room for enough common ones, as all similar sets do.
 
 Null, empty and white-space texts have an empty set and link with nothing.
-Rows with the same doc_id count as one document with its greatest text.
+Rows with the same doc_id count as one document, which links where any of its
+texts does; each row is returned.
 """
 
 from __future__ import annotations
@@ -156,19 +157,27 @@ def _sharing_rare_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs (doc_id, other_id) of members (doc_id, component) that can be similar, each from another component.
 
     If two sets are similar enough, the rarest shingles of both, as many as
-    may be missing and one more, have a shingle in common.
+    may be missing and one more, have a shingle in common.  The first such
+    shingle also bounds the intersection by what follows it in either set.
     """
     items = docs.join(members, "doc_id").select(
-        "doc_id", "component", F.explode(_shingle_list("text")).alias("item")).checkpoint()
+        "doc_id", "component", F.xxhash64("text").alias("text_key"), F.explode(_shingle_list("text")).alias("item")).checkpoint()
     common = items.groupBy("item").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    rarest = Window.partitionBy("doc_id").orderBy("n", "item")
-    size = F.max("rank").over(Window.partitionBy("doc_id"))
-    first = items.join(common, "item").withColumn("rank", F.dense_rank().over(rarest)).withColumn("size", size).where(
-        (F.col("rank") <= F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1) & (F.col("low") < F.col("high"))).select(
-        "item", "doc_id", "component", "size").checkpoint()
-    other = first.select("item", F.col("doc_id").alias("other_id"), F.col("component").alias("other"), F.col("size").alias("other_size"))
-    return first.join(other, "item").where("component < other").where(
-        F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * PERCENT).select("doc_id", "other_id")
+    text = Window.partitionBy("doc_id", "text_key")
+    ranked = items.join(common, "item").withColumn("rank", F.row_number().over(text.orderBy("n", "item"))).withColumn(
+        "size", F.max("rank").over(text))
+    rare = ranked.where((F.col("rank") <= F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1) & (F.col("low") < F.col("high"))).select(
+        "item", "doc_id", "component", "size", (F.col("size") - F.col("rank") + 1).alias("rest")).checkpoint()
+    can_match = (F.least("rest", "other_rest") * (100 + PERCENT) >= (F.col("size") + F.col("other_size")) * PERCENT) & (
+        F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * PERCENT)
+    # Copies of one text fall into few kinds of (size, rest), so a member without any partner goes before members meet.
+    kinds = rare.groupBy(F.col("item").alias("other_item"), F.col("size").alias("other_size"), F.col("rest").alias("other_rest")).agg(
+        F.min("component").alias("least"), F.max("component").alias("greatest"))
+    open_ = rare.join(kinds, (F.col("item") == F.col("other_item")) & can_match & (
+        (F.col("least") < F.col("component")) | (F.col("greatest") > F.col("component"))), "left_semi").checkpoint()
+    other = open_.select("item", F.col("doc_id").alias("other_id"), F.col("component").alias("other"),
+                         F.col("size").alias("other_size"), F.col("rest").alias("other_rest"))
+    return open_.join(other, "item").where(can_match & (F.col("component") < F.col("other"))).select("doc_id", "other_id")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
