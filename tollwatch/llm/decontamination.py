@@ -3,7 +3,8 @@
 The items form a BM25 inverted index whose weights are divided by each item's
 own score, so that a passage holding all its words scores 1.  Every passage
 of every document is a query.  Block-max WAND skips items whose upper bound
-stays below the threshold, and loses none above it.  A found item counts as
+stays below the threshold, and loses none above it; it starts only if some
+range of items can reach the threshold.  A found item counts as
 leaked if the document also holds enough of the word runs of its question
 (all but the last sentence) and of its answer (the last sentence).
 
@@ -29,6 +30,7 @@ SEGMENT = 64  # words of an item's parts, and the step between passages twice as
 THRESHOLD, OVERLAP = 0.6, 0.6
 BLOCK_CHARS = 8 << 20
 POSTINGS = 16  # items in a block of a posting list
+TABLE_CELLS = 1 << 24  # greatest weights by word and range of segments, four bytes each
 
 
 def _runs(words: list[str]) -> set[tuple[str, ...]]:
@@ -63,6 +65,11 @@ class ItemIndex:
         self.weights = [[], *([p[1] for p in x] for x in postings.values())]
         self.block_max = [[max(x[i:i + POSTINGS]) for i in range(0, len(x), POSTINGS)] for x in self.weights]
         self.most = np.array([max(x, default=0.0) for x in self.weights])
+        # The same ranges of segments for all words, so that one sum bounds every segment of a range.
+        width = ceil(max(1, len(self.owner)) / max(1, TABLE_CELLS // len(self.items)))
+        self.range_max = np.zeros((len(self.items), ceil(max(1, len(self.owner)) / width)), np.float32)
+        for row, segments, weights in zip(self.range_max, self.items, self.weights):
+            np.maximum.at(row, np.array(segments, int) // width, np.array(weights, np.float32))
 
     def retrieve(self, terms: list[int], threshold: float) -> list[int]:
         """All segments that score at least ``threshold`` for a set of terms."""
@@ -106,9 +113,9 @@ class ItemIndex:
         ends = np.minimum(starts + 2 * SEGMENT, len(words))
         segments = set()
         for i in np.flatnonzero(total[ends] - total[starts] >= THRESHOLD - 1e-9):
-            terms = set(ids[starts[i]:ends[i]].tolist()) - {0}
-            if self.most[list(terms)].sum() >= THRESHOLD - 1e-9:
-                segments.update(self.retrieve(list(terms), THRESHOLD))
+            terms = list(set(ids[starts[i]:ends[i]].tolist()) - {0})
+            if self.range_max[terms].sum(0).max() >= THRESHOLD - 1e-4:
+                segments.update(self.retrieve(terms, THRESHOLD))
         if not segments:
             return []
         runs = _runs(words)
