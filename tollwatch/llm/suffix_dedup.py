@@ -3,9 +3,12 @@
 A string of ``LENGTH`` bytes is removed wherever it stands if it starts at
 two places or more.  Every window of that length has an anchor, the lowest
 hash of its short strings, so equal windows have equal anchors.  Windows
-whose anchor occurs once can't repeat.  The others are dealt by anchor to
-shards.  Each shard builds a suffix array by induced sorting and compares
-neighbours by permuted common prefixes.
+whose anchor occurs once can't repeat.  The stretch of text around an anchor
+is its part.  Parts with equal bytes are counted before any text moves: all
+their windows repeat, and one copy stands for them.  Where an anchor has
+different parts, these are dealt by anchor to shards.  Each shard builds a
+suffix array by induced sorting and compares neighbours by permuted common
+prefixes.
 
 Texts are UTF-8 bytes; null counts as empty.  Equal texts are handled once and
 get equal results, so repeated rows and repeated ids do no harm.
@@ -168,17 +171,22 @@ def _bytes(text: str | None) -> bytes:
 
 def _list_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        rows = []
         for key, text in zip(batch["text_key"], batch["text"]):
-            anchor, first, last = anchors(_bytes(text))
-            yield pd.DataFrame({"anchor": anchor, "text_key": key, "first": first, "last": last})
+            data = _bytes(text)
+            anchor, first, last = anchors(data)
+            rows += [(a, key, f, n, hashlib.blake2b(data[f:f + n], digest_size=16).digest())
+                     for a, f, n in zip(anchor.tolist(), first.tolist(), (last - first + LENGTH).tolist())]
+        yield pd.DataFrame(rows, columns=["anchor", "text_key", "first", "size", "part_key"])
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for key, text, places in zip(batch["text_key"], batch["text"], batch["places"]):
+        rows = []
+        for text, places in zip(batch["text"], batch["places"]):
             data = _bytes(text)
-            yield pd.DataFrame([(p["anchor"], key, p["first"], data[p["first"]:p["last"] + LENGTH]) for p in places],
-                               columns=["anchor", "text_key", "first", "part"])
+            rows += [(p["anchor"], p["part_key"], data[p["first"]:p["first"] + p["size"]]) for p in places]
+        yield pd.DataFrame(rows, columns=["anchor", "part_key", "part"])
 
 
 def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,10 +195,10 @@ def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return
     rows = pd.concat(shard)
     out = []
-    for key, first, twice in zip(rows["text_key"], rows["first"], repeated(list(rows["part"]))):
+    for key, twice in zip(rows["part_key"], repeated(list(rows["part"]))):
         edge = np.flatnonzero(np.diff(np.concatenate([[0], twice.astype(np.int8), [0]])))
-        out += [(key, int(first + a), int(first + b - 1 + LENGTH)) for a, b in zip(edge[::2], edge[1::2])]
-    yield pd.DataFrame(out, columns=["text_key", "start", "stop"])
+        out += [(key, int(a), int(b - 1 + LENGTH)) for a, b in zip(edge[::2], edge[1::2])]
+    yield pd.DataFrame(out, columns=["part_key", "start", "stop"])
 
 
 def _strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -216,16 +224,21 @@ def strip_repeats(docs: DataFrame) -> DataFrame:
     """Per document: bytes, removed bytes and runs, and a digest of the remaining bytes."""
     docs = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     found = docs.select("text_key", "text").mapInPandas(
-        _list_anchors, "anchor long, text_key long, first long, last long").distinct().checkpoint()
-    again = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = found.join(again, "anchor").checkpoint()
-    size = places.agg(F.sum(F.col("last") - F.col("first") + LENGTH)).first()[0] or 0
+        _list_anchors, "anchor long, text_key long, first long, size long, part_key binary").distinct().checkpoint()
+    kinds = found.groupBy("anchor", "part_key").agg(
+        F.count("*").alias("n"), F.min(F.struct("text_key", "first", "size")).alias("at")).checkpoint()
+    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+    compared = kinds.join(mixed, "anchor").select("anchor", "part_key", "at.*").checkpoint()
+    size = compared.agg(F.sum("size")).first()[0] or 0
     texts = docs.groupBy("text_key").agg(F.count("*").alias("copies"))
-    wanted = places.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("places"))
-    parts = docs.join(wanted, "text_key").select("text_key", "text", "places").mapInPandas(
-        _cut, "anchor long, text_key long, first long, part binary").dropDuplicates(["text_key", "first"])
-    spans = parts.repartition(size // SHARD_BYTES + 1, "anchor").mapInPandas(
-        _search, "text_key long, start long, stop long")
+    wanted = compared.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "part_key", "first", "size")).alias("places"))
+    parts = docs.join(wanted, "text_key").select("text", "places").mapInPandas(
+        _cut, "anchor long, part_key binary, part binary").dropDuplicates(["anchor", "part_key"])
+    within = parts.repartition(size // SHARD_BYTES + 1, "anchor").mapInPandas(
+        _search, "part_key binary, start long, stop long")
+    whole = kinds.where("n > 1").select("part_key", F.lit(0).cast("long").alias("start"), F.col("at.size").alias("stop"))
+    spans = found.join(whole.union(within), "part_key").select(
+        "text_key", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop")).alias("stop"))
     by_text = texts.join(spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")),
                          "text_key", "left")
     return docs.join(by_text, "text_key").select("doc_id", "text", "copies", "spans").mapInPandas(
