@@ -23,10 +23,6 @@ from tollwatch.functions.times import (
 )
 from tollwatch.operators.windows import caller_window_summary
 
-# A dense top-k pads each bucket with at most ``k`` zero-count terms; the
-# terms it may need are the k smallest overall, fetched as a bounded list.
-MAX_TOP_K = 1000
-
 
 def in_time_range(df: DataFrame, column: str, start: datetime, end: datetime) -> DataFrame:
     """Rows whose ``column`` lies in [start, end]; NULL times are outside."""
@@ -152,21 +148,22 @@ def value_by_dense(calls: DataFrame, dim: str, start: datetime, end: datetime, s
 
     Terms are the values seen anywhere in the range; a bucket lacking a term
     gets it with 0 calls.  Only the k smallest terms can ever enter a bucket's
-    top k with zero calls, so only those are padded into each bucket.
+    top k with zero calls, so only those are padded into each bucket.  The
+    counts are checkpointed, so the calls are scanned once.
     """
-    if not 0 < k <= MAX_TOP_K:
-        raise ValueError(f"k must be in 1..{MAX_TOP_K}")
-    spark = calls.sparkSession
     rows = _bucketed(calls, start, end, seconds, time_col).where(F.col(dim).isNotNull())
     counts = (rows.groupBy("bucket_start", dim)
-              .agg(F.count(F.lit(1)).alias("calls"), F.sum("val_euro").alias("sum_val_euro")))
-    first_terms = [r[0] for r in counts.select(dim).distinct().orderBy(dim).limit(k).collect()]
-    if first_terms:
-        padding = bucket_grid(spark, start, end, seconds).select(
-            "bucket_start", F.explode(F.array(*[F.lit(t) for t in first_terms])).alias(dim),
-            F.lit(0).cast("long").alias("calls"), F.lit(None).cast("double").alias("sum_val_euro"))
-        counts = (counts.unionByName(padding).groupBy("bucket_start", dim)
-                  .agg(F.sum("calls").alias("calls"), F.sum("sum_val_euro").alias("sum_val_euro")))
+              .agg(F.count(F.lit(1)).alias("calls"), F.sum("val_euro").alias("sum_val_euro"))
+              .checkpoint())
+    step = int(seconds) * 1_000_000
+    bucket = F.explode(F.sequence(F.lit(0), F.lit(bucket_count(start, end, seconds) - 1)))
+    padding = (counts.select(dim).distinct().orderBy(dim).limit(k).select(dim, bucket.alias("_nth"))
+               .select(F.timestamp_micros(F.lit(first_bucket_micros(start, seconds))
+                                          + F.col("_nth") * F.lit(step).cast("long")).alias("bucket_start"),
+                       dim, F.lit(0).cast("long").alias("calls"),
+                       F.lit(None).cast("double").alias("sum_val_euro")))
+    counts = (counts.unionByName(padding).groupBy("bucket_start", dim)
+              .agg(F.sum("calls").alias("calls"), F.sum("sum_val_euro").alias("sum_val_euro")))
     counts = counts.withColumn("sum_val_euro", F.coalesce("sum_val_euro", F.lit(0.0)))
     return _top_per_bucket(counts, dim, k).select("bucket_start", dim, "calls", "sum_val_euro")
 
