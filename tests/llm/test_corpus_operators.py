@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -83,6 +84,15 @@ def test_leaks(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 4)]
 
 
+@pytest.mark.parametrize("item", [
+    "Which river flows through the old town of Basel and Cologne? Rhine", "Complete. The quick brown fox jumps over the lazy dog",
+    "Name the largest moon of the planet Saturn. It is Titan.\n", "What is the capital city of Australia? Canberra! ..."])
+def test_leaks_of_items_with_short_questions_or_answers(item):
+    index = decontamination.ItemIndex([(1, item)], defaultdict(lambda: 1), 100, 12)
+    assert [x[0] for x in index.leaks(f"some lead {item} and more")] == [1]
+    assert not index.leaks(" ".join(reversed(item.split())))
+
+
 def test_near_copies_against_brute_force(spark):
     rng = random.Random(1)
     base = [[str(rng.random()) for _ in range(200)] for _ in range(4)]

@@ -6,7 +6,8 @@ of every document is a query.  Block-max WAND skips items whose upper bound
 stays below the threshold, and loses none above it; it starts only if some
 range of items can reach the threshold.  A found item counts as
 leaked if the document also holds enough of the word runs of its question
-(all but the last sentence) and of its answer (the last sentence).
+(all but the last sentence) and of its answer (the last sentence).  A run has
+five words; a shorter question or answer is one run of its own length.
 
 Null and empty texts neither leak nor match.  Items are handled in blocks of
 bounded size; documents are never collected or shuffled.
@@ -28,13 +29,23 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\w+")
 SEGMENT = 64  # words of an item's parts, and the step between passages twice as long
 THRESHOLD, OVERLAP = 0.6, 0.6
+RUN = 5  # words
 BLOCK_CHARS = 8 << 20
 POSTINGS = 16  # items in a block of a posting list
 TABLE_CELLS = 1 << 24  # greatest weights by word and range of segments, four bytes each
 
 
-def _runs(words: list[str]) -> set[tuple[str, ...]]:
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+def _runs(words: list[str], size: int) -> set[tuple[str, ...]]:
+    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
+
+def _parts(text: str) -> tuple[list[str], list[str]]:
+    """The words of the question and of the answer; a single sentence is both."""
+    words = WORD.findall(text.lower())
+    for end in reversed([m.end() for m in re.finditer(r"[.!?]\s+", text)]):
+        if answer := WORD.findall(text[end:].lower()):
+            return words[:len(words) - len(answer)] or words, answer
+    return words, words
 
 
 class ItemIndex:
@@ -46,10 +57,7 @@ class ItemIndex:
         postings = defaultdict(list)
         for item_id, text in items:
             words = WORD.findall(text.lower())
-            cut = [m.end() for m in re.finditer(r"[.!?]\s+", text)]
-            answer = WORD.findall(text[cut[-1]:].lower()) if cut else words
-            question = words[:len(words) - len(answer)] or words
-            self.runs[item_id] = (_runs(question), _runs(answer))
+            self.runs[item_id] = [(size := min(RUN, len(part)), _runs(part, size)) for part in _parts(text)]
             for at in range(0, len(words), SEGMENT):
                 counts = Counter(words[at:at + SEGMENT])
                 size = sum(counts.values())
@@ -118,10 +126,10 @@ class ItemIndex:
                 segments.update(self.retrieve(terms, THRESHOLD))
         if not segments:
             return []
-        runs = _runs(words)
+        runs = {size: _runs(words, size) for size in {size for s in segments for size, _ in self.runs[self.owner[s]]}}
         out = []
         for item in sorted({self.owner[s] for s in segments}):
-            question, answer = (len(part & runs) / max(1, len(part)) for part in self.runs[item])
+            question, answer = (len(part & runs[size]) / len(part) for size, part in self.runs[item])
             if question >= OVERLAP and answer >= OVERLAP:
                 out.append((item, question, answer))
         return out
