@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from tollwatch.llm import (
     byte_bpe,
     decontamination,
@@ -93,7 +94,8 @@ def test_leaks_of_items_with_short_questions_or_answers(item):
     assert not index.leaks(" ".join(reversed(item.split())))
 
 
-def test_near_copies_against_brute_force(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies_against_brute_force(spark, percent):
     rng = random.Random(1)
     base = [[str(rng.random()) for _ in range(200)] for _ in range(4)]
     texts = []
@@ -104,16 +106,24 @@ def test_near_copies_against_brute_force(spark):
         texts.append((i, " ".join(words)))
     sets = [{tuple(t.split()[k:k + 5]) for k in range(196)} for _, t in texts]
     links = [(i, j) for i in range(80) for j in range(80)
-             if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+             if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
     label, before = list(range(80)), None
     while label != before:
         before = list(label)
         for i, j in links:
             label[i] = min(label[i], label[j])
-    got = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    got = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), percent).collect()
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(label))
 
 
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    words = [f"w{k}" for k in range(104)]
+    other = [*words[:94], *(f"x{k}" for k in range(10))]  # 90 of 110 shingles in common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()] == [1]
+    assert (1 - 0.8 ** near_dedup.band_rows(80)) ** (near_dedup.REGISTERS // near_dedup.band_rows(80)) < 1e-6
+
+
 def test_crowded_buckets_give_pairs_with_common_rare_shingles(spark):
     rng = random.Random(5)
     shared = [f"s{k}" for k in range(60)]  # a passage that all texts hold

@@ -58,7 +58,7 @@ def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return near_dedup.near_duplicates(read(spark, tables_dir, "documents"))
+    return near_dedup.near_duplicates(read(spark, tables_dir, "documents"), percent=85)
 
 
 def toxic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ texts does; each row is returned.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType
 
-REGISTERS, BAND_ROWS = 120, 5  # misses a pair of similarity 0.85 once in a million
+REGISTERS = 120
+MISSED = 1e-6  # chance that a pair at the threshold has no equal band
 BASE = 1.005
-PERCENT = 85
+PERCENT = 85  # similarity from which documents link, if not given
 CROWD = 32  # members of a bucket that are still compared pair by pair
 ESTIMATE_MARGIN = 0.17  # four standard errors of an estimate near the threshold
 
@@ -84,18 +85,26 @@ def estimate(a: np.ndarray, b: np.ndarray, n_a: float, n_b: float) -> float:
     return float(grid[np.argmax(more * logs[0] + less * logs[1] + (len(a) - more - less) * logs[2])])
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            items = shingles(text)
-            key = int((items * _MIX[5] ^ items >> np.uint64(7)).sum(dtype=np.uint64).astype(np.int64))
-            regs = registers(items) if len(items) else np.zeros(0, np.uint16)
-            bands = [int(x) for x in _scramble((regs.reshape(-1, BAND_ROWS).astype(np.uint64) * _MIX[:BAND_ROWS])
-                                               .sum(1, dtype=np.uint64) + np.arange(len(regs) // BAND_ROWS, dtype=np.uint64)
-                                               ).astype(np.int64)]
-            rows.append((doc_id, len(items), key, regs.tobytes(), bands))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "regs", "bands"])
+def band_rows(percent: int) -> int:
+    """The most registers a band can have to miss a pair at the threshold once in a million at most."""
+    return max((n for n in range(1, len(_MIX) + 1) if REGISTERS % n == 0
+                and (1 - (percent / 100) ** n) ** (REGISTERS // n) <= MISSED), default=1)
+
+
+def _sketch(n: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                items = shingles(text)
+                key = int((items * _MIX[5] ^ items >> np.uint64(7)).sum(dtype=np.uint64).astype(np.int64))
+                regs = registers(items) if len(items) else np.zeros(0, np.uint16)
+                bands = [int(x) for x in _scramble((regs.reshape(-1, n).astype(np.uint64) * _MIX[:n])
+                                                   .sum(1, dtype=np.uint64) + np.arange(len(regs) // n, dtype=np.uint64)
+                                                   ).astype(np.int64)]
+                rows.append((doc_id, len(items), key, regs.tobytes(), bands))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "regs", "bands"])
+    return sketch
 
 
 @F.pandas_udf(DoubleType())
@@ -115,12 +124,12 @@ def _shingle_list(texts: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(BooleanType())
-def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
-    def similar(x: bytes, y: bytes) -> bool:
+def _linked(a: pd.Series, b: pd.Series, percent: pd.Series) -> pd.Series:
+    def similar(x: bytes, y: bytes, least: int) -> bool:
         one, two = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
         both = len(np.intersect1d(one, two, assume_unique=True))
-        return 100 * both >= PERCENT * (len(one) + len(two) - both)
-    return pd.Series([similar(x, y) for x, y in zip(a, b)], dtype=bool)
+        return 100 * both >= least * (len(one) + len(two) - both)
+    return pd.Series([similar(*x) for x in zip(a, b, percent)], dtype=bool)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -140,20 +149,20 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _verify(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+def _verify(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     side = lambda c: sketches.select(F.col("doc_id").alias(c), F.col("regs").alias(f"r{c}"), F.col("n_shingles").alias(f"n{c}"))
     likely = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        F.least("na", "nb") * 100 >= F.greatest("na", "nb") * PERCENT).where(
-        _estimated("ra", "rb", "na", "nb") >= PERCENT / 100 - ESTIMATE_MARGIN).select("a", "b").checkpoint()
+        F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent).where(
+        _estimated("ra", "rb", "na", "nb") >= percent / 100 - ESTIMATE_MARGIN).select("a", "b").checkpoint()
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     sets = docs.join(wanted, "doc_id", "left_semi").select("doc_id", _shingle_bytes("text").alias("items")).checkpoint()
     return likely.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("ia")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("items").alias("ib")), "b").where(
-        _linked("ia", "ib")).select("a", "b")
+        _linked("ia", "ib", F.lit(percent))).select("a", "b")
 
 
-def _sharing_rare_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
+def _sharing_rare_shingles(members: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Pairs (doc_id, other_id) of members (doc_id, component) that can be similar, each from another component.
 
     If two sets are similar enough, the rarest shingles of both, as many as
@@ -166,10 +175,10 @@ def _sharing_rare_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
     text = Window.partitionBy("doc_id", "text_key")
     ranked = items.join(common, "item").withColumn("rank", F.row_number().over(text.orderBy("n", "item"))).withColumn(
         "size", F.max("rank").over(text))
-    rare = ranked.where((F.col("rank") <= F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1) & (F.col("low") < F.col("high"))).select(
+    rare = ranked.where((F.col("rank") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1) & (F.col("low") < F.col("high"))).select(
         "item", "doc_id", "component", "size", (F.col("size") - F.col("rank") + 1).alias("rest")).checkpoint()
-    can_match = (F.least("rest", "other_rest") * (100 + PERCENT) >= (F.col("size") + F.col("other_size")) * PERCENT) & (
-        F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * PERCENT)
+    can_match = (F.least("rest", "other_rest") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent) & (
+        F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
     # Copies of one text fall into few kinds of (size, rest), so a member without any partner goes before members meet.
     kinds = rare.groupBy(F.col("item").alias("other_item"), F.col("size").alias("other_size"), F.col("rest").alias("other_rest")).agg(
         F.min("component").alias("least"), F.max("component").alias("greatest"))
@@ -180,10 +189,14 @@ def _sharing_rare_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
     return open_.join(other, "item").where(can_match & (F.col("component") < F.col("other"))).select("doc_id", "other_id")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept), one row per document."""
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept), one row per document.
+
+    Documents link if their sets have a Jaccard similarity of at least ``percent``.
+    """
     docs = docs.select("doc_id", "text")
-    sketches = docs.mapInPandas(_sketch, "doc_id long, n_shingles long, set_key long, regs binary, bands array<long>").checkpoint()
+    sketches = docs.mapInPandas(
+        _sketch(band_rows(percent)), "doc_id long, n_shingles long, set_key long, regs binary, bands array<long>").checkpoint()
     sets = sketches.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     one = sketches.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     members = one.select("doc_id", F.explode("bands").alias("band"))
@@ -194,7 +207,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "band", (-F.col("top.col2")).alias("pivot"))
     pairs = lambda rows, a, b: rows.where(F.col(a) != F.col(b)).select(
         F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-    links = _verify(pairs(shared.join(pivots, "band"), "doc_id", "pivot"), one, docs).checkpoint()
+    links = _verify(pairs(shared.join(pivots, "band"), "doc_id", "pivot"), one, docs, percent).checkpoint()
     found = components(links)
     placed = shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
@@ -205,8 +218,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     other = few.select("band", F.col("doc_id").alias("other_id"), F.col("component").alias("other"))
     crowd = rest.where(F.col("members") > CROWD).select("doc_id", "component").distinct()
     more = pairs(few.join(other, "band").where("component < other").select("doc_id", "other_id").union(
-        _sharing_rare_shingles(crowd, docs)), "doc_id", "other_id")
-    found = components(links.union(_verify(more, one, docs)))
+        _sharing_rare_shingles(crowd, docs, percent)), "doc_id", "other_id")
+    found = components(links.union(_verify(more, one, docs, percent)))
     classes = sets.join(found, sets.first_id == found.id, "left").select(
         "set_key", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
     out = sketches.select("doc_id", "n_shingles", "set_key").join(classes, ["set_key", "n_shingles"], "left")
@@ -214,7 +227,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents without near copies of a document with a smaller id."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
+    copies = near_duplicates(docs, percent).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
