@@ -56,6 +56,25 @@ def test_secrets():
     assert cost("password1990") < cost("qwertyuiop7x") < cost("x9$Kq!v7Zp#2")
 
 
+# The credentials in the next test are made up for it.
+@pytest.mark.parametrize(("text", "masked"), [
+    ("auth=" + "x9$Kq!v7Zp#2" * 50 + " end", "auth=[SECRET] end"),
+    ('password: "x9$Kq!v7Zp#2mW" end', 'password: "[SECRET]" end'),
+    ('{"api_key": "x9,K;q\\"v7Zp#2mW"}', '{"api_key": "[SECRET]"}'),
+    ("token=abcdef$Kq!v7Zp#2mW end", "[SECRET] end"),
+    ("passwd=summer$1 end", "[SECRET] end"),
+    ("password: login: x9$Kq!v7Zp#2mW end", "password: login: [SECRET] end"),
+    ("secret: $ummer end", "secret: $ummer end")])
+def test_values_are_masked_whole(spark, text, masked):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert secret_scan.redact_secrets(docs).first().text == masked
+
+
+def test_long_values_take_linear_time():
+    for part in ("a", "qw", "x9$K"):
+        assert secret_scan.guess_cost(part * 20_000, 10) <= 10
+
+
 def test_tokens_equal_the_public_library():
     with open(ranks()) as lines:
         table = byte_bpe.read_ranks(lines)
