@@ -151,8 +151,10 @@ def test_crowded_buckets_give_pairs_with_common_rare_shingles(spark):
         words = shared + [f"w{i}x{k}" for k in range(60)]
         texts += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:rng.randrange(112, 120)]))]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    found = near_dedup._sharing_rare_shingles(docs.selectExpr("doc_id", "doc_id as component"), docs).distinct().collect()
-    assert {tuple(r) for r in found} == {(2 * i, 2 * i + 1) for i in range(40)}
+    members = docs.selectExpr("doc_id", "doc_id as component")
+    for rows in (docs, docs.union(docs.where("doc_id % 4 = 0"))):  # once with repeated rows
+        found = near_dedup._sharing_rare_shingles(members, rows).distinct().collect()
+        assert {tuple(r) for r in found} == {(2 * i, 2 * i + 1) for i in range(40)}
 
 
 def test_toxicity_on_held_out_texts(spark):

@@ -169,7 +169,8 @@ def _sharing_rare_shingles(members: DataFrame, docs: DataFrame, percent: int = P
     may be missing and one more, have a shingle in common.  The first such
     shingle also bounds the intersection by what follows it in either set.
     """
-    items = docs.join(members, "doc_id").select(
+    texts = docs.join(members, "doc_id").select("doc_id", "component", "text").distinct()  # a repeated row counts once
+    items = texts.select(
         "doc_id", "component", F.xxhash64("text").alias("text_key"), F.explode(_shingle_list("text")).alias("item")).checkpoint()
     common = items.groupBy("item").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     text = Window.partitionBy("doc_id", "text_key")
