@@ -7,7 +7,7 @@ and an offline Parquet copy of a topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollwatch.functions.numbers import lenient_double, lenient_int
@@ -16,6 +16,7 @@ from tollwatch.schemas import ALERT_COLUMNS, CALL_COLUMNS
 
 # Payload fields the decoder knows; everything else in a message is ignored.
 PAYLOAD_TEXT_FIELDS = CALL_COLUMNS + ["event_type", "@timestamp"]
+END_MARK = "_end_of_message"
 
 
 def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -43,8 +44,25 @@ def read_topic_table(spark: SparkSession, path: str, stream: bool = False,
     return reader.parquet(path)
 
 
-def _payload_ddl() -> str:
-    return ", ".join(f"`{c}` STRING" for c in PAYLOAD_TEXT_FIELDS)
+def _with_payload(records: DataFrame, fields: list[str], **named: str | Column) -> DataFrame:
+    """``named`` columns of the records and ``p``, the text fields of their JSON object.
+
+    The JSON parser stops after the first value it finds, so text after an
+    object would go unnoticed.  The value is therefore parsed as the first of
+    two array elements, and counts only if the second one, an end mark, follows
+    at once.  Anything but one JSON object has no row.  Exploding a list of
+    one keeps the optimizer from parsing once for each field.
+    """
+    ddl = ", ".join(f"`{c}` STRING" for c in [*fields, END_MARK])
+    listed = F.concat(F.lit("["), F.col("value").cast("string"), F.lit(f',{{"{END_MARK}":""}}]'))
+    parsed = F.from_json(listed, f"array<struct<{ddl}>>".replace("` STRING", "`: STRING"),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    only = F.transform(F.array(parsed), lambda two: F.when(
+        (F.size(two) == 2) & F.get(two, F.lit(1))[END_MARK].isNotNull(), F.get(two, F.lit(0))))
+    return (records.where(F.col("value").cast("string").rlike(r"^\s*\{"))
+            .select(*[(F.col(c) if isinstance(c, str) else c).alias(n) for n, c in named.items()],
+                    F.explode(only).alias("p"))
+            .where(F.col("p").isNotNull()))
 
 
 def decode_calls(records: DataFrame, default_zone: str = "UTC") -> DataFrame:
@@ -58,11 +76,8 @@ def decode_calls(records: DataFrame, default_zone: str = "UTC") -> DataFrame:
     Records with no value, non-objects and objects where no known field
     parses are skipped.  Redelivered records stay (one row per record).
     """
-    text = F.col("value").cast("string")
-    payload = F.when(text.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.from_json(
-        text, _payload_ddl(), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
-    p = records.select("partition", "offset", F.col("timestamp").alias("kafka_timestamp"),
-                       payload.alias("p"))
+    p = _with_payload(records, PAYLOAD_TEXT_FIELDS, partition="partition", offset="offset",
+                      kafka_timestamp="timestamp")
     typed = {c: F.col(f"p.`{c}`") for c in CALL_COLUMNS}
     typed["val_euro"] = lenient_double(typed["val_euro"], thousands=False)
     typed["economicUnitValue"] = lenient_double(typed["economicUnitValue"], thousands=False)
@@ -77,11 +92,6 @@ def decode_calls(records: DataFrame, default_zone: str = "UTC") -> DataFrame:
     return out.where(F.coalesce(*[F.col(c).cast("string") for c in known]).isNotNull())
 
 
-def topic_calls(spark: SparkSession, path: str) -> DataFrame:
-    """Decoded calls of a stored topic copy."""
-    return decode_calls(read_topic_table(spark, path))
-
-
 def decode_alerts(records: DataFrame) -> DataFrame:
     """Alert rows from alert-topic records, shaped like arriving alert messages.
 
@@ -90,10 +100,7 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     ``alert_offset`` is the record offset and ``received_at`` its broker time.
     Records whose value is not a JSON object are skipped.
     """
-    ddl = ", ".join(f"`{c}` STRING" for c in ALERT_COLUMNS)
-    p = F.from_json(F.col("value").cast("string"), ddl, {"mode": "PERMISSIVE"})
-    rows = records.select(F.col("offset").alias("alert_offset"),
-                          F.col("timestamp").alias("received_at"), p.alias("p"))
+    rows = _with_payload(records, ALERT_COLUMNS, alert_offset="offset", received_at="timestamp")
     typed = {c: F.col(f"p.{c}") for c in ALERT_COLUMNS}
     typed["val_euro"] = lenient_double(typed["val_euro"], thousands=False)
     typed["duration"] = lenient_int(typed["duration"])
