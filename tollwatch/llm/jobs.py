@@ -15,9 +15,11 @@ from tollwatch.llm import (
     language_id,
     license_scan,
     near_dedup,
+    passage_dedup,
     secret_scan,
     suffix_dedup,
     toxicity,
+    whitening,
 )
 from tollwatch.session import table_path
 
@@ -79,3 +81,11 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return html_extraction.extract_main_text(read(spark, tables_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passage_dedup.strip_repeated_passages(read(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return whitening.whiten(read(spark, tables_dir, "embeddings"))
