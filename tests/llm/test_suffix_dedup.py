@@ -1,6 +1,8 @@
 """Suffix arrays, common prefixes and removal of repeats against brute force."""
 
+import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -40,5 +42,34 @@ def test_repeats_are_removed_everywhere(spark):
     assert got[7].n_spans == 1 and got[None].n_removed == 0
 
 
+def all_strings(rows):
+    """Expected rows, from every string of the given length."""
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    length = suffix_dedup.LENGTH
+    count = Counter(data[i:i + length] for _, data in texts for i in range(len(data) - length + 1))
+    for doc_id, data in texts:
+        gone = np.zeros(len(data) + 1, bool)
+        for i in range(len(data) - length + 1):
+            if count[data[i:i + length]] > 1:
+                gone[i:i + length] = True
+        kept = bytes(b for b, g in zip(data, gone) if not g)
+        runs = int((gone[1:] & ~gone[:-1]).sum() + gone[0]) if len(data) else 0
+        yield doc_id, len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()
+
+
+@pytest.mark.parametrize("few_kinds", [suffix_dedup.FEW_KINDS, 3])  # crowded keys take another way
+def test_equals_all_strings(spark, few_kinds):
+    """A passage with other neighbours in each text, copies, edits, periods and odd rows."""
+    rng = random.Random(6)
+    words = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
+    passage, period = words(700), words(7)
+    rows = [(i, words(rng.randint(0, 300)) + passage[rng.choice([0, 0, 150]):] + words(rng.randint(0, 300))) for i in range(25)]
+    rows += [(30, passage[:350] + "!" + passage[350:]), (31, period * 90), (32, words(20) + period * 70), (33, words(399)),
+             (34, rows[0][1]), (34, rows[0][1]), (34, rows[1][1]), (None, words(900)), (None, None), (35, ""), (36, "x" * 400)]
+    table = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, key string").repartition(3)
+    got = [tuple(r) for r in suffix_dedup.strip_repeats(table, few_kinds).collect()]
+    assert sorted(got, key=str) == sorted(all_strings(rows), key=str)
+
+
 def test_empty_table(spark):
     assert suffix_dedup.strip_repeats(spark.createDataFrame([], "doc_id long, text string")).isEmpty()

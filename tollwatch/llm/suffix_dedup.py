@@ -1,17 +1,23 @@
 """Removal of byte strings that repeat anywhere in a corpus, with suffix arrays.
 
 A string of ``LENGTH`` bytes is removed wherever it stands if it starts at
-two places or more.  Every window of that length has an anchor, the lowest
-hash of its short strings, so equal windows have equal anchors.  Windows
-whose anchor occurs once can't repeat.  The stretch of text around an anchor
-is its part.  Parts with equal bytes are counted before any text moves: all
-their windows repeat, and one copy stands for them.  Where an anchor has
-different parts, these are dealt by anchor to shards.  Each shard builds a
-suffix array by induced sorting and compares neighbours by permuted common
-prefixes.
-
-Texts are UTF-8 bytes; null counts as empty.  Equal texts are handled once and
-get equal results, so repeated rows and repeated ids do no harm.
+two places or more.  Every window of that length has an anchor, the lowest hash
+of its short strings, and reaches far to the left or far to the right of it.
+The bytes that all such windows share with their anchor are their key, so equal
+windows have equal keys.
+
+1. A count-min sketch of all keys tells which may stand at two places; windows
+   with another key can't repeat and are never looked at again.
+2. Windows around one anchor with one key are a part.  Parts with equal bytes
+   repeat as a whole; they are counted, and no text moves for them.
+3. Where a key has different parts, one of each kind is dealt by key to shards.
+   Each shard builds a suffix array by induced sorting and compares neighbours
+   by permuted common prefixes.  A key with very many kinds, such as the edge of
+   a passage that stands in a large share of all texts, would not fit a shard:
+   its windows are grouped by 128-bit hashes over all tasks instead.
+
+Texts are UTF-8 bytes; null counts as empty.  Repeated rows are copies of each
+other like all equal texts, so whatever is long enough goes from all of them.
 """
 
 from __future__ import annotations
@@ -24,8 +30,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollwatch.llm.sketch import CELLS, count_keys, may_repeat, stretch_hashes
+
 LENGTH, GRAM = 400, 32
-SHARD_BYTES = 8 << 20
+HALF = (LENGTH - GRAM) // 2  # bytes beside the anchor that belong to a key
+CHUNK = 4 << 20  # bytes of one text handled at a time
+SHARD_BYTES, FEW_KINDS = 1 << 20, 1_000
 SYMBOLS = 258  # an end mark, 256 bytes, and a mark between texts
 
 
@@ -145,73 +155,117 @@ def repeated(parts: list[bytes]) -> list[np.ndarray]:
     return [twice[s:s + len(p) - LENGTH + 1] for s, p in zip(starts, parts)]
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each anchor, and the first and last window that it stands for."""
-    raw = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
-    if len(raw) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    width = 1
+def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place of each anchor, and the first and last window that it stands for."""
+    low, width = raw.astype(np.uint64) + np.uint64(1), 1
     while width < GRAM:  # hashes of twice the length from pairs of hashes
-        raw = raw[:-width] * np.uint64(0xD6E8FEB86659FD93) + raw[width:]
-        raw = (raw ^ raw >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+        low = low[:-width] * np.uint64(0xD6E8FEB86659FD93) + low[width:]
+        low = (low ^ low >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
         width *= 2
-    low = (raw >> np.uint64(24) << np.uint64(24)) | (np.arange(len(raw), dtype=np.uint64) & np.uint64((1 << 24) - 1))
+    low = (low >> np.uint64(24) << np.uint64(24)) | np.arange(len(low), dtype=np.uint64)  # the first of equal hashes
     span, width = LENGTH - GRAM + 1, 1
     while width * 2 <= span:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
     low = np.minimum(low[:len(low) - (span - width)], low[span - width:])
     first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
-    return (low[first] >> np.uint64(24)).astype(np.int64), first, np.append(first[1:], len(low)) - 1
+    return (low[first] & np.uint64((1 << 24) - 1)).astype(np.int64), first, np.append(first[1:], len(low)) - 1
 
 
 def _bytes(text: str | None) -> bytes:
     return text.encode() if isinstance(text, str) else b""
 
 
-def _list_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for key, text in zip(batch["text_key"], batch["text"]):
-            data = _bytes(text)
-            anchor, first, last = anchors(data)
-            rows += [(a, key, f, n, hashlib.blake2b(data[f:f + n], digest_size=16).digest())
-                     for a, f, n in zip(anchor.tolist(), first.tolist(), (last - first + LENGTH).tolist())]
-        yield pd.DataFrame(rows, columns=["anchor", "text_key", "first", "size", "part_key"])
+def parts(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]]:
+    """Chunks of a text: its bytes, and key, start and end of each part in them; last, where the chunk starts."""
+    data = np.frombuffer(_bytes(text), np.uint8)
+    for start in range(0, len(data) - LENGTH + 1, CHUNK):
+        raw = data[start:start + CHUNK + LENGTH - 1]
+        place, first, last = anchors(raw)
+        middle = place - HALF  # the last window that reaches far to the left
+        left, right = first <= middle, last > middle
+        keys = np.concatenate([
+            stretch_hashes(0, raw, place[left] - HALF, place[left] + GRAM),
+            stretch_hashes(1, raw, place[right], place[right] + GRAM + HALF)]).view(np.int64)
+        begin = np.concatenate([first[left], np.maximum(first, middle + 1)[right]])
+        end = np.concatenate([np.minimum(last, middle)[left], last[right]]) + LENGTH
+        yield raw, keys, begin, end, start
+
+
+def part_keys(text: str | None) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *(keys for _, keys, _, _, _ in parts(text))])
+
+
+PART = "key long, doc long, text_key long, first int, size int, one long, two long"
+
+
+def _list_repeatable(sketch):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits, cells = sketch.value.bits(), sketch.value.cells
+        for batch in batches:
+            for doc, text_key, text in zip(batch["doc"], batch["text_key"], batch["text"]):
+                for raw, keys, begin, end, start in parts(text):
+                    seen = may_repeat(bits, cells, keys)
+                    if seen.any():
+                        begin, end = begin[seen], end[seen]
+                        yield pd.DataFrame({
+                            "key": keys[seen], "doc": doc, "text_key": text_key, "first": begin + start, "size": end - begin,
+                            "one": stretch_hashes(0, raw, begin, end).view(np.int64),
+                            "two": stretch_hashes(1, raw, begin, end).view(np.int64)})
+    return run
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for text, places in zip(batch["text"], batch["places"]):
+        for doc, text_key, text, places in zip(batch["doc"], batch["text_key"], batch["text"], batch["places"]):
             data = _bytes(text)
-            rows += [(p["anchor"], p["part_key"], data[p["first"]:p["first"] + p["size"]]) for p in places]
-        yield pd.DataFrame(rows, columns=["anchor", "part_key", "part"])
+            rows += [(p["key"], p["kinds"], doc, text_key, p["first"], data[p["first"]:p["first"] + p["size"]]) for p in places]
+        yield pd.DataFrame(rows, columns=["key", "kinds", "doc", "text_key", "first", "part"])
+
+
+def _repeats_within(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Repeated stretches among the parts of some keys, about ``SHARD_BYTES`` at a time."""
+    before = rows["part"].str.len().groupby(rows["key"]).sum().cumsum()
+    for _, shard in rows.groupby(rows["key"].map(before // SHARD_BYTES)):
+        out = []
+        for doc, text_key, first, twice in zip(shard["doc"], shard["text_key"], shard["first"], repeated(list(shard["part"]))):
+            edge = np.flatnonzero(np.diff(np.concatenate([[0], twice.astype(np.int8), [0]])))
+            out += [(doc, text_key, first + int(a), int(b - a - 1 + LENGTH)) for a, b in zip(edge[::2], edge[1::2])]
+        yield pd.DataFrame(out, columns=["doc", "text_key", "first", "size"])
 
 
 def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    shard = [b for b in batches if len(b)]
-    if not shard:
-        return
-    rows = pd.concat(shard)
-    out = []
-    for key, twice in zip(rows["part_key"], repeated(list(rows["part"]))):
-        edge = np.flatnonzero(np.diff(np.concatenate([[0], twice.astype(np.int8), [0]])))
-        out += [(key, int(a), int(b - 1 + LENGTH)) for a, b in zip(edge[::2], edge[1::2])]
-    yield pd.DataFrame(out, columns=["part_key", "start", "stop"])
+    """Rows come sorted by key; the last key of a batch may go on in the next."""
+    rest = pd.DataFrame(columns=["key"])
+    for batch in batches:
+        rows = pd.concat([rest, batch]) if len(rest) else batch
+        open_ = rows["key"] == rows["key"].iloc[-1] if len(rows) else []
+        rest = rows[open_]
+        yield from _repeats_within(rows[~open_]) if len(rest) < len(rows) else ()
+    if len(rest):
+        yield from _repeats_within(rest)
+
+
+def _hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for doc, text_key, first, part in zip(batch["doc"], batch["text_key"], batch["first"], batch["part"]):
+            raw = np.frombuffer(part, np.uint8)
+            begin = np.arange(len(raw) - LENGTH + 1)
+            yield pd.DataFrame({"one": stretch_hashes(0, raw, begin, begin + LENGTH).view(np.int64),
+                                "two": stretch_hashes(1, raw, begin, begin + LENGTH).view(np.int64),
+                                "doc": doc, "text_key": text_key, "first": first + begin})
 
 
 def _strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, text, copies, spans in zip(batch["doc_id"], batch["text"], batch["copies"], batch["spans"]):
+        for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
             data = _bytes(text)
             gone = np.zeros(len(data) + 1, np.int32)
-            if copies > 1 and len(data) >= LENGTH:
-                gone[0] = 1
             for span in spans if spans is not None else ():
-                gone[span["start"]] += 1
-                gone[span["stop"]] -= 1
+                gone[span["first"]] += 1
+                gone[span["first"] + span["size"]] -= 1
             cover = np.cumsum(gone[:-1]) > 0
             runs = int((np.diff(np.append(0, cover.astype(np.int8))) == 1).sum())
             kept = np.frombuffer(data, np.uint8)[~cover].tobytes()
@@ -220,26 +274,27 @@ def _strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             {"doc_id": "Int64"})
 
 
-def strip_repeats(docs: DataFrame) -> DataFrame:
+def strip_repeats(docs: DataFrame, few_kinds: int = FEW_KINDS, cells: int = CELLS) -> DataFrame:
     """Per document: bytes, removed bytes and runs, and a digest of the remaining bytes."""
-    docs = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
-    found = docs.select("text_key", "text").mapInPandas(
-        _list_anchors, "anchor long, text_key long, first long, size long, part_key binary").distinct().checkpoint()
-    kinds = found.groupBy("anchor", "part_key").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "first", "size")).alias("at")).checkpoint()
-    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    compared = kinds.join(mixed, "anchor").select("anchor", "part_key", "at.*").checkpoint()
-    size = compared.agg(F.sum("size")).first()[0] or 0
-    texts = docs.groupBy("text_key").agg(F.count("*").alias("copies"))
-    wanted = compared.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "part_key", "first", "size")).alias("places"))
-    parts = docs.join(wanted, "text_key").select("text", "places").mapInPandas(
-        _cut, "anchor long, part_key binary, part binary").dropDuplicates(["anchor", "part_key"])
-    within = parts.repartition(size // SHARD_BYTES + 1, "anchor").mapInPandas(
-        _search, "part_key binary, start long, stop long")
-    whole = kinds.where("n > 1").select("part_key", F.lit(0).cast("long").alias("start"), F.col("at.size").alias("stop"))
-    spans = found.join(whole.union(within), "part_key").select(
-        "text_key", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop")).alias("stop"))
-    by_text = texts.join(spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")),
-                         "text_key", "left")
-    return docs.join(by_text, "text_key").select("doc_id", "text", "copies", "spans").mapInPandas(
+    # An id and a hash tell texts apart, also where ids repeat or are null.
+    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-1)).alias("doc"), F.xxhash64("text").alias("text_key"))
+    text, place = ["doc", "text_key"], ["doc", "text_key", "first"]
+    sketch = docs.sparkSession.sparkContext.broadcast(count_keys(docs, part_keys, cells))
+    found = docs.mapInPandas(_list_repeatable(sketch), PART).checkpoint()
+    kinds = found.groupBy("key", "one", "two").agg(F.count("*").alias("n"), F.min(F.struct(*place, "size")).alias("at"))
+    whole = found.join(kinds.where("n > 1"), ["key", "one", "two"], "left_semi").select(*place, "size")
+    mixed = kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    places = kinds.join(mixed, "key").select("key", "kinds", "at.*").groupBy(*text).agg(
+        F.collect_list(F.struct("key", "kinds", "first", "size")).alias("places"))
+    cut = docs.join(places, text).mapInPandas(
+        _cut, "key long, kinds long, doc long, text_key long, first int, part binary").checkpoint()
+    shards = (cut.agg(F.sum(F.length("part"))).first()[0] or 0) // SHARD_BYTES + 1
+    within = cut.where(F.col("kinds") <= few_kinds).repartition(shards, "key").sortWithinPartitions("key").mapInPandas(
+        _search, "doc long, text_key long, first int, size int")
+    windows = cut.where(F.col("kinds") > few_kinds).mapInPandas(
+        _hash_windows, "one long, two long, doc long, text_key long, first int")
+    lone = windows.groupBy("one", "two").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("at")).where("n = 1")
+    crowded = windows.join(lone.select("at.*"), place, "left_anti").select(*place, F.lit(LENGTH).alias("size"))
+    spans = whole.union(within).union(crowded).groupBy(*text).agg(F.collect_list(F.struct("first", "size")).alias("spans"))
+    return docs.join(spans, text, "left").mapInPandas(
         _strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
