@@ -2,8 +2,9 @@
 
 Each batch is treated as a corpus: its distinct pieces lie one after another
 in one array, an inverted index leads from a token pair's rank to the places
-where that pair stands, and ranks are replayed lowest first.  A merge touches
-only its two neighbours.  The result is that of merging each piece alone.
+where that pair stands, and ranks are replayed lowest first.  A merge happens
+at all places at once and touches only their neighbours.  The result is that of
+merging each piece alone.
 
 A null or empty text gives no ids.  Texts are never cut.
 """
@@ -14,8 +15,10 @@ import base64
 import hashlib
 import heapq
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
@@ -23,8 +26,10 @@ from pyspark.sql import DataFrame
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 300_000
-SLICE = 250  # documents handled together, which bounds a task's memory
+KNOWN_PIECES = 300_000  # pieces that a worker remembers, and as many older ones
+SLICE = 1000  # documents handled together, which bounds a task's memory
+GAP = -1  # stands between pieces
+SHIFT, NEVER = 31, 2**62
 
 
 def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -36,85 +41,112 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
+        self.names = list(map(str, range(len(self.tokens))))
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        # Two neighbours, packed into one number, and the token they become.
+        merges = sorted((ranks[token[:i]] << SHIFT | ranks[token[i:]], rank) for token, rank in ranks.items()
+                        for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+        self.pairs, self.merged = np.array([*merges, (NEVER, NEVER)]).T.copy()
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of neighbours; NEVER if they don't merge."""
+        pair = left << SHIFT | right  # negative beside a gap
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.merged[at], NEVER)
 
     def replay(self, pieces: list[bytes]) -> list[list[int]]:
         """The ids of each piece."""
-        ranks = self.ranks
-        parts: list[bytes | None] = []
-        starts = []
-        for piece in pieces:
-            starts.append(len(parts))
-            parts += [piece] if piece in ranks else [piece[i:i + 1] for i in range(len(piece))]
-            parts.append(None)  # nothing merges across pieces
-        after = list(range(1, len(parts) + 1))
-        before = list(range(-1, len(parts) - 1))
-        places: dict[int, list[int]] = {}
-        for i in range(len(parts) - 1):
-            if parts[i] is not None and parts[i + 1] is not None:
-                rank = ranks.get(parts[i] + parts[i + 1])
-                if rank is not None:
-                    places.setdefault(rank, []).append(i)
-        queue = list(places)
-        heapq.heapify(queue)
+        size = np.array([len(p) for p in pieces], np.int64)
+        starts = np.cumsum(size + 1) - size  # a gap stands before each piece and after the last
+        parts = np.append(self.bytes[np.frombuffer(b"\0" + b"\0".join(pieces), np.uint8)], GAP)
+        parts[starts - 1] = GAP
+        after, before = np.arange(1, len(parts) + 1), np.arange(-1, len(parts) - 1)
+        rank = self.ranks_of(parts[:-1], parts[1:])
+        order = np.argsort(rank, kind="stable")[:np.count_nonzero(rank != NEVER)]
+        found, first = np.unique(rank[order], return_index=True)
+        places = dict(zip(found.tolist(), map(np.ndarray.tolist, np.split(order, first[1:]))))
+        queue, apart = list(places), set()
         while queue:
             rank = heapq.heappop(queue)
-            token = self.tokens[rank]
-            waiting = places.pop(rank, [])
-            heapq.heapify(waiting)
-            while waiting:
-                i = heapq.heappop(waiting)
-                j = after[i]
-                if parts[i] is None or j >= len(parts) or parts[j] is None or parts[i] + parts[j] != token:
+            at = np.array(sorted(set(places.pop(rank))))
+            at = at[self.ranks_of(parts[at], parts[after[at]]) == rank]
+            if len(at) > 1:  # of overlapping places every second one merges, from the left
+                open_ = np.append(True, after[at[:-1]] != at[1:])
+                nth = np.arange(len(at))
+                at = at[(nth - np.maximum.accumulate(np.where(open_, nth, 0))) % 2 == 0]
+            gone = after[at]
+            end = after[gone]
+            parts[at], parts[gone] = rank, GAP
+            after[at], before[end] = end, at
+            touched = np.concatenate([before[at], at])
+            new = self.ranks_of(parts[touched], parts[after[touched]])
+            if (new < rank).any() and len(at) > 1:
+                # The lower rank goes first, so in these pieces later places were merged too early.
+                lower, merged = (np.searchsorted(starts, x, "right") for x in (touched[new < rank], at))
+                apart.update(set(lower.tolist()).intersection(merged[1:][merged[1:] == merged[:-1]].tolist()))
+            for place, rank in zip(touched.tolist(), new.tolist()):
+                if rank == NEVER:
                     continue
-                end = after[j]
-                parts[i], parts[j] = token, None
-                after[i], before[end] = end, i
-                lower = False
-                for left, right in ((before[i], i), (i, end)):
-                    if left < 0 or parts[left] is None or parts[right] is None:
-                        continue
-                    new = ranks.get(parts[left] + parts[right])
-                    if new is None:
-                        continue
-                    if new == rank:
-                        heapq.heappush(waiting, left)
-                        continue
-                    if new not in places:
-                        places[new] = []
-                        heapq.heappush(queue, new)
-                    places[new].append(left)
-                    lower |= new < rank
-                if lower and waiting:  # the lower rank goes first, then the rest of this one
-                    places[rank] = waiting
+                if rank in places:
+                    places[rank].append(place)
+                else:
+                    places[rank] = [place]
                     heapq.heappush(queue, rank)
-                    break
-        out = []
-        for i in starts:
-            ids = []
-            while parts[i] is not None:
-                ids.append(ranks[parts[i]])
-                i = after[i]
-            out.append(ids)
+        left = parts >= 0
+        count = np.append(0, np.cumsum(left))
+        ids = parts[left].tolist()
+        out = [ids[a:b] for a, b in zip(count[starts].tolist(), count[starts + size].tolist())]
+        for i in apart:
+            out[i - 1] = self.replay_one(pieces[i - 1])
         return out
 
+    def replay_one(self, piece: bytes) -> list[int]:
+        """The ids of one piece, by one merge after another."""
+        parts = self.bytes[np.frombuffer(piece, np.uint8)]
+        while len(parts) > 1:
+            ranks = self.ranks_of(parts[:-1], parts[1:])
+            at = int(ranks.argmin())
+            if ranks[at] == NEVER:
+                break
+            parts = np.concatenate([parts[:at], ranks[at:at + 1], parts[at + 2:]])
+        return parts.tolist()
+
+    def learn(self, pieces: set[str]) -> None:
+        """Make sure that the ids of all these pieces are known."""
+        if len(self.known) > KNOWN_PIECES:
+            self.known, self.older = {}, self.known
+        missing = pieces.difference(self.known)
+        self.known.update((piece, self.older[piece]) for piece in missing.intersection(self.older))
+        new = list(missing.difference(self.older))
+        data = [piece.encode() for piece in new]
+        self.known.update((piece, [self.ranks[raw]]) for piece, raw in zip(new, data) if raw in self.ranks)
+        rest = [(piece, raw) for piece, raw in zip(new, data) if raw not in self.ranks]
+        if rest:
+            self.known.update(zip([piece for piece, _ in rest], self.replay([raw for _, raw in rest])))
+
     def encode_batch(self, texts: list[str | None]) -> list[list[int]]:
         split = [self.split(text) if text else [] for text in texts]
-        if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        self.known.update(zip(new, self.replay([piece.encode() for piece in new])))
-        ids = self.known.__getitem__
-        return [list(chain.from_iterable(map(ids, pieces))) for pieces in split]
+        self.learn(set(chain.from_iterable(split)))
+        return [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in split]
+
+    def digest(self, ids: list[int]) -> tuple[int, str, str]:
+        """Number of ids, and digests of the ids and of the bytes they decode to."""
+        written = " ".join(map(self.names.__getitem__, ids)).encode()
+        return len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(self.decode(ids)).hexdigest()
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def _on_worker(ranks_file: str) -> ByteBpe:
-    with open(SparkFiles.get(ranks_file)) as lines:
+@lru_cache(1)  # later tasks of a worker go on with the pieces it knows
+def _on_worker(ranks_path: str) -> ByteBpe:
+    with open(ranks_path) as lines:
         return ByteBpe(read_ranks(lines))
 
 
@@ -133,16 +165,16 @@ def _with_ids(docs: DataFrame, ranks_path: str, digest: bool) -> DataFrame:
     ranks_file = ranks_path.rsplit("/", 1)[-1]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = _on_worker(ranks_file)
+        bpe = _on_worker(SparkFiles.get(ranks_file))
         for batch in (b.iloc[i:i + SLICE] for b in batches for i in range(0, len(b), SLICE)):
-            ids = bpe.encode_batch([t if isinstance(t, str) else None for t in batch["text"]])
+            texts = [t if isinstance(t, str) else None for t in batch["text"]]
+            ids = bpe.encode_batch(texts)
             if not digest:
                 yield batch.assign(token_ids=ids)
                 continue
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "n_tokens": [len(x) for x in ids],
-                "ids_sha256": [hashlib.sha256(" ".join(map(str, x)).encode()).hexdigest() for x in ids],
-                "decoded_sha256": [hashlib.sha256(bpe.decode(x)).hexdigest() for x in ids]})
+            found = pd.DataFrame(map(bpe.digest, ids), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            found.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
+            yield found
 
     if digest:
         return docs.mapInPandas(
