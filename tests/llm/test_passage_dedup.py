@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tollwatch.llm import passage_dedup
+from tollwatch.llm.sketch import CELLS, count_keys
 
 random.seed(5)
 VOCABULARY = [f"w{i}" for i in range(400)]
@@ -44,7 +45,7 @@ def all_windows(rows):
         yield doc_id, len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("cells", [passage_dedup.CELLS, 1024, 2])  # the last sketch is full and lets all through
+@pytest.mark.parametrize("cells", [CELLS, 1024, 2])  # the last sketch is full and lets all through
 def test_equals_all_windows(spark, cells):
     docs = spark.createDataFrame([(*r, "x") for r in ROWS], "doc_id long, text string, doc string").repartition(3)
     found = [tuple(r) for r in passage_dedup.strip_repeated_passages(docs, cells).collect()]
@@ -54,8 +55,8 @@ def test_equals_all_windows(spark, cells):
 
 def test_sketch_lets_only_repeated_anchors_through(spark):
     once = spark.createDataFrame([(prose(200),) for _ in range(20)], "text string")
-    assert passage_dedup.count_anchors(once).bits().sum() == 0
-    assert passage_dedup.count_anchors(once.union(once)).bits().sum() > 0
+    assert count_keys(once, passage_dedup.anchors).bits().sum() == 0
+    assert count_keys(once.union(once), passage_dedup.anchors).bits().sum() > 0
 
 
 def test_empty_table(spark):

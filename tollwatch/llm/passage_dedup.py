@@ -7,8 +7,10 @@ mostly share theirs, so a text has about one anchor for 13 words.
 1. Tasks count the anchors of their documents in count-min sketches, which
    Spark merges.  A sketch never counts too low, so an anchor that it has seen
    once stands in one document only, and its windows can't repeat.
-2. The windows of all other anchors are grouped exactly: by anchor first, then
-   by anchor and window hash, which together have 128 bits.
+2. All other anchors are grouped exactly.  Neighbouring windows with one anchor
+   are a run, and equal runs are compared as one.  Only where an anchor has
+   different runs are windows compared one by one, by anchor and window hash,
+   which together have 128 bits.
 
 The sketch has a fixed size.  With more text it lets more anchors through to the
 exact groups, whose keys take a small part of the text's size; it never hides
@@ -24,42 +26,18 @@ never take words from each other.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollwatch.llm.sketch import CELLS, count_keys, may_repeat, stretch_hashes
+from tollwatch.session import new_work_dir
+
 WINDOW, HALF = 50, 25
-ROWS, CELLS, SEGMENT = 2, 1 << 26, 1 << 20
 LAST = 2**63 - 1  # stands for a null id
-BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-_powers = [np.ones(1, np.uint64) for _ in range(4)]
-
-
-def _power(which: int, count: int) -> np.ndarray:
-    """Powers 0 to ``count`` of a base (0, 1) or of its inverse modulo 2**64 (2, 3)."""
-    if len(_powers[which]) <= count:
-        base = BASES[which % 2] if which < 2 else pow(BASES[which % 2], -1, 1 << 64)
-        factors = np.full(2 * count + 1, base, np.uint64)
-        factors[0] = 1
-        _powers[which] = np.multiply.accumulate(factors)
-    return _powers[which][:count + 1]
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ x >> np.uint64(32)
-
-
-def _spans(which: int, data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Hash of each stretch of bytes from ``first`` to before ``last``."""
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * _power(which, len(data))[:-1], out=total[1:])
-    return _mix((total[last] - total[first]) * _power(which + 2, len(data))[first])
 
 
 def words(text: str | None) -> list[bytes]:
@@ -71,93 +49,33 @@ def windows(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     found = words(text)
     if len(found) < WINDOW:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    data = np.frombuffer(b" ".join(found), np.uint8).astype(np.uint64) + np.uint64(1)
-    ends = np.append(np.flatnonzero(data == 33), len(data))  # 33: a space and one
+    data = np.frombuffer(b" ".join(found), np.uint8)
+    ends = np.append(np.flatnonzero(data == 32), len(data))
     starts = np.append(0, ends[:-1] + 1)
-    low = _spans(0, data, starts[:len(starts) - HALF + 1], ends[HALF - 1:])
+    low = stretch_hashes(0, data, starts[:len(starts) - HALF + 1], ends[HALF - 1:])
     span, width = WINDOW - HALF + 1, 1
     while width * 2 <= span:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
     low = np.minimum(low[:len(low) - (span - width)], low[span - width:])
-    return low.view(np.int64), _spans(1, data, starts[:len(low)], ends[WINDOW - 1:]).view(np.int64)
-
-
-def _places(anchors: np.ndarray, cells: int) -> Iterator[np.ndarray]:
-    """The place of each anchor in every row of a sketch with ``cells`` places a row."""
-    for row in range(ROWS):
-        mixed = _mix(anchors.view(np.uint64) * np.uint64(2 * row + 1) + np.uint64(row))
-        yield (mixed & np.uint64(cells - 1)).astype(np.int64) + row * cells
-
-
-def _count(cells: int):
-    def summed(anchors: list[np.ndarray]) -> pd.DataFrame:
-        places, counts = np.unique(np.concatenate(list(_places(np.concatenate(anchors), cells))), return_counts=True)
-        edges = np.flatnonzero(np.diff(places // SEGMENT, prepend=-1))[1:]
-        return pd.DataFrame([(int(p[0] // SEGMENT), (p % SEGMENT * 2 + (n > 1)).astype(np.int32).tobytes())
-                             for p, n in zip(np.split(places, edges), np.split(counts, edges)) if len(p)],
-                            columns=["segment", "places"])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Sketches of about a million anchors: per segment, the places counted once and more often."""
-        waiting, size = [], 0
-        for batch in batches:
-            for text in batch["text"]:
-                waiting.append(np.unique(windows(text)[0]))
-                size += len(waiting[-1])
-                if size > 1_000_000:
-                    yield summed(waiting)
-                    waiting, size = [], 0
-        if size:
-            yield summed(waiting)
-    return run
-
-
-def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per segment, a bit for each place that was counted twice or more."""
-    counts: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for segment, places in zip(batch["segment"], batch["places"]):
-            found = np.frombuffer(places, np.int32)
-            total = counts.setdefault(segment, np.zeros(SEGMENT, np.uint8))
-            total[found >> 1] = np.minimum(total[found >> 1] + 1 + (found & 1), 2)
-    for segment, total in counts.items():
-        yield pd.DataFrame({"segment": [segment], "bits": [zlib.compress(np.packbits(total > 1).tobytes(), 1)]})
-
-
-@dataclass(frozen=True)
-class Sketch:
-    """Which anchors may stand in more than one document: a bit for each place, 16 MB at most."""
-
-    cells: int
-    segments: dict[int, bytes]
-
-    def bits(self) -> np.ndarray:
-        empty = bytes(SEGMENT // 8)
-        return np.frombuffer(b"".join(
-            zlib.decompress(self.segments[i]) if i in self.segments else empty
-            for i in range(max(1, ROWS * self.cells // SEGMENT))), np.uint8)
+    return low.view(np.int64), stretch_hashes(1, data, starts[:len(low)], ends[WINDOW - 1:]).view(np.int64)
 
 
-def count_anchors(texts: DataFrame, cells: int = CELLS) -> Sketch:
-    parts = texts.select("text").mapInPandas(_count(cells), "segment int, places binary")
-    merged = parts.repartition("segment").mapInPandas(_merge, "segment int, bits binary")
-    return Sketch(cells, {r.segment: bytes(r.bits) for r in merged.collect()})
+def anchors(text: str | None) -> np.ndarray:
+    return np.unique(windows(text)[0])
 
 
 def _list_repeatable(sketch):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = sketch.value.bits()
+        bits, cells = sketch.value.bits(), sketch.value.cells
         for batch in batches:
             rows = []
             for doc, text_key, text in zip(batch["doc"], batch["text_key"], batch["text"]):
-                anchors, hashes = windows(text)
-                first = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
-                seen = np.ones(len(first), bool)
-                for places in _places(anchors[first], sketch.value.cells):
-                    seen &= (bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
-                last = np.append(first[1:], len(anchors))
-                rows += [(int(anchors[a]), doc, text_key, int(a), hashes[a:b]) for a, b in zip(first[seen], last[seen])]
+                found, hashes = windows(text)
+                first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+                last = np.append(first[1:], len(found))
+                seen = may_repeat(bits, cells, found[first])
+                rows += [(int(found[a]), doc, text_key, int(a), hashes[a:b]) for a, b in zip(first[seen], last[seen])]
             yield pd.DataFrame(rows, columns=["anchor", "doc", "text_key", "first", "hashes"])
     return run
 
@@ -165,14 +83,12 @@ def _list_repeatable(sketch):
 def _strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, text, copy, starts in zip(batch["doc_id"], batch["text"], batch["copy"], batch["starts"]):
+        for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
             found = words(text)
             gone = np.zeros(len(found) + 1, np.int32)
-            if starts is not None and len(starts):
-                np.add.at(gone, starts, 1)
-                np.add.at(gone, np.asarray(starts) + WINDOW, -1)
-            if copy and len(found) >= WINDOW:
-                gone[0] += len(found)
+            for span in spans if spans is not None else ():
+                gone[span["first"]] += 1
+                gone[span["first"] + span["windows"] + WINDOW - 1] -= 1
             cover = np.cumsum(gone[:-1]) > 0
             kept = b" ".join(w for w, c in zip(found, cover.tolist()) if not c)
             rows.append((doc_id, len(found), int(cover.sum()), hashlib.sha256(kept).hexdigest()))
@@ -181,21 +97,23 @@ def _strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def strip_repeated_passages(docs: DataFrame, cells: int = CELLS) -> DataFrame:
     """Per document: words, words removed, and a digest of the kept words joined by spaces."""
-    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST)).alias("doc"),
-                       F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_key"))
-    # Copies of a whole text lose all words; only the first one is searched.
-    first_copies = docs.groupBy("text_key").agg(F.min("doc").alias("doc")).select("text_key", "doc")
-    sketch = docs.sparkSession.sparkContext.broadcast(count_anchors(docs, cells))
-    runs = docs.select("doc", "text_key", "text").mapInPandas(
-        _list_repeatable(sketch), "anchor long, doc long, text_key string, first int, hashes array<long>").join(
-        first_copies, ["text_key", "doc"], "left_semi").checkpoint()
-    lone = runs.groupBy("anchor").agg(F.min("doc").alias("doc"), F.max("doc").alias("other")).where("doc = other")
-    shared = runs.join(lone, ["anchor", "doc"], "left_anti").select(
+    # An id and a hash tell texts apart, also where ids repeat.
+    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST)).alias("doc"), F.hash("text").alias("text_key"))
+    sketch = docs.sparkSession.sparkContext.broadcast(count_keys(docs, anchors, cells))
+    # A written table takes half the room of a checkpoint.
+    path = new_work_dir(docs.sparkSession, "passages")
+    docs.select("doc", "text_key", "text").mapInPandas(
+        _list_repeatable(sketch), "anchor long, doc long, text_key int, first int, hashes array<long>").write.parquet(path)
+    runs = docs.sparkSession.read.parquet(path).withColumn("run", F.xxhash64("hashes"))
+    kinds = runs.groupBy("anchor", "run").agg(F.min("doc").alias("doc"))
+    later = runs.select("anchor", "run", "doc", "text_key", "first", F.size("hashes").alias("windows")).join(
+        kinds, ["anchor", "run", "doc"], "left_anti").select("doc", "text_key", "first", "windows")
+    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+    compared = runs.join(kinds.join(mixed, "anchor"), ["anchor", "run", "doc"], "left_semi").select(
         "anchor", "doc", "text_key", "first", F.posexplode("hashes").alias("nth", "hash"))
-    holders = shared.groupBy("anchor", "hash").agg(F.min("doc").alias("doc"))
-    starts = shared.join(holders, ["anchor", "hash", "doc"], "left_anti").groupBy("doc", "text_key").agg(
-        F.collect_list(F.col("first") + F.col("nth")).alias("starts"))
-    marked = first_copies.withColumn("copy", F.lit(False)).join(starts, ["text_key", "doc"], "left")
-    return docs.join(marked, ["text_key", "doc"], "left").select(
-        "doc_id", "text", F.coalesce("copy", F.lit(True)).alias("copy"), "starts").mapInPandas(
+    holders = compared.groupBy("anchor", "hash").agg(F.min("doc").alias("doc"))
+    single = compared.join(holders, ["anchor", "hash", "doc"], "left_anti").select(
+        "doc", "text_key", (F.col("first") + F.col("nth")).alias("first"), F.lit(1).alias("windows"))
+    spans = later.union(single).groupBy("doc", "text_key").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
+    return docs.join(spans, ["doc", "text_key"], "left").select("doc_id", "text", "spans").mapInPandas(
         _strip, "doc_id long, n_words long, n_removed long, kept_sha256 string")
