@@ -77,3 +77,16 @@ def archive_day_counts(archive: DataFrame, late_after_seconds: int = 3600) -> Da
             .agg(F.sum("n").alias("calls"), F.count("raw_caller_number").alias("callers"),
                  F.coalesce(F.sum("v"), F.lit(0.0)).alias("sum_val_euro"),
                  F.sum("late").alias("late_calls")))
+
+
+def double_counts(archive: DataFrame) -> DataFrame:
+    """Record ids archived on more than one day, which reports over several days add up repeatedly.
+
+    ``counted_val_euro`` is what such a report counts, ``current_val_euro``
+    the value of the last day's row.
+    """
+    return (archive.groupBy("xdrid")
+            .agg(F.count(F.lit(1)).alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                 F.coalesce(F.sum("val_euro"), F.lit(0.0)).alias("counted_val_euro"),
+                 F.max(F.struct("day", "val_euro"))["val_euro"].alias("current_val_euro"))
+            .where("days > 1"))

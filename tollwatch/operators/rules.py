@@ -14,10 +14,10 @@ Rule kinds:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -310,6 +310,17 @@ def current_rule_specs(specs: DataFrame) -> DataFrame:
             .where((F.col("_rank") == 1) & F.col("enabled")).drop("_rank"))
 
 
+def _to_rule(spec: Row) -> Rule:
+    """One row of a rule table as a ``Rule``; a missing ``having_sql`` column sets no condition."""
+    return Rule(
+        name=spec["rule_name"], kind=spec["rule_kind"], where=spec["filter_sql"],
+        window_seconds=spec["window_seconds"], slide_seconds=spec["slide_seconds"],
+        min_distinct_exclusive=spec["min_distinct_exclusive"],
+        called_label=spec["called_label"] if spec["called_label"] is not None else MULTIPLE,
+        version=spec["version"],
+        having=spec["having_sql"] if "having_sql" in spec else None).validate()
+
+
 def rules_from_specs(specs: DataFrame) -> list[Rule]:
     """Current enabled rules of a rule table, as ``Rule`` values.
 
@@ -317,16 +328,37 @@ def rules_from_specs(specs: DataFrame) -> list[Rule]:
     plan per rule.  An optional ``having_sql``
     column carries window-level conditions.
     """
-    current = current_rule_specs(specs).orderBy("rule_name")
-    has_having = "having_sql" in specs.columns
-    rows = current.collect()
-    rules = []
-    for r in rows:
-        rules.append(Rule(
-            name=r["rule_name"], kind=r["rule_kind"], where=r["filter_sql"],
-            window_seconds=r["window_seconds"], slide_seconds=r["slide_seconds"],
-            min_distinct_exclusive=r["min_distinct_exclusive"],
-            called_label=r["called_label"] if r["called_label"] is not None else MULTIPLE,
-            version=r["version"],
-            having=r["having_sql"] if has_having else None).validate())
-    return rules
+    return [_to_rule(r) for r in current_rule_specs(specs).orderBy("rule_name").collect()]
+
+
+def changed_rules(specs: DataFrame) -> list[tuple[Rule, Rule]]:
+    """(version before, newest version) of each rule with several versions, enabled or not."""
+    newest = Window.partitionBy("rule_name").orderBy(F.col("version").desc())
+    rows = (specs.withColumn("_rank", F.row_number().over(newest)).where("_rank <= 2")
+            .orderBy("rule_name", "version").collect())
+    return [(_to_rule(old), _to_rule(new)) for old, new in zip(rows, rows[1:])
+            if old["rule_name"] == new["rule_name"]]
+
+
+def compare_rule_versions(calls: DataFrame, changed: list[tuple[Rule, Rule]]) -> DataFrame:
+    """Alerts per caller under both versions of each changed rule.
+
+    Both versions of all rules run in one scan of the calls.  Callers that
+    neither version flags have no row; a NULL caller is one caller.  A filter
+    or column that does not resolve fails here, before any call is read.
+    """
+    runs = [replace(rule, name=str(i)) for i, rule in enumerate(r for pair in changed for r in pair)]
+    run = F.col("rule_name").try_cast("int")
+
+    def of_rule(values: list) -> Column:
+        return F.element_at(F.array(*map(F.lit, values or [None])), F.col("_rule") + 1)
+
+    counts = (apply_rules_shared(calls, runs)
+              .groupBy(F.floor(run / 2).cast("int").alias("_rule"), CALLER)
+              .agg(F.count(F.when(run % 2 == 0, 1)).alias("old_alerts"),
+                   F.count(F.when(run % 2 == 1, 1)).alias("new_alerts")))
+    return counts.select(
+        of_rule([new.name for _, new in changed]).cast("string").alias("rule_name"), CALLER,
+        of_rule([old.version for old, _ in changed]).cast("int").alias("old_version"),
+        of_rule([new.version for _, new in changed]).cast("int").alias("new_version"),
+        "old_alerts", "new_alerts")

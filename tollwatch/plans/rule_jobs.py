@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tollwatch.operators import rules as R
 from tollwatch.operators import screening as S
 from tollwatch.operators import windows as W
+from tollwatch.operators.incidents import fraud_incidents as incidents_of
 from tollwatch.operators.late import late_calls
 from tollwatch.operators.reports import flagged_window_profile as flagged_profile
 from tollwatch.session import use_utc
@@ -97,3 +98,18 @@ def flagged_window_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per minute inside each window the 10-minute high-frequency rule flags:
     calls and distinct called numbers, for analysts triaging alerts."""
     return flagged_profile(read_calls(spark, tables_dir), 600, 10, 60)
+
+
+def fraud_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One case per burst: a caller's overlapping flagged windows, with all calls in them."""
+    return incidents_of(read_calls(spark, tables_dir))
+
+
+def rule_version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per caller under the newest version of each changed rule and the one before.
+
+    Rule filters are evaluated with the session clock in UTC.
+    """
+    use_utc(spark)
+    changed = R.changed_rules(read_table(spark, tables_dir, "rule_specs"))
+    return R.compare_rule_versions(read_calls(spark, tables_dir), changed)
