@@ -208,16 +208,21 @@ def top_callers(calls: DataFrame, size_seconds: int = 120, threshold: int = 3,
                     F.col("window.end").alias("window_end")))
 
 
-def apply_rule(calls: DataFrame, rule: Rule) -> DataFrame:
-    """The 12-column alerts of one rule over batch or streaming calls."""
+def apply_rule(calls: DataFrame, rule: Rule, keep: tuple[str, ...] = (),
+               with_bounds: bool = False) -> DataFrame:
+    """The 12-column alerts of one rule over batch or streaming calls.
+
+    Alerts of row rules also carry the call columns in ``keep``, those of
+    window rules with ``with_bounds`` the window's start and end.
+    """
     rule.validate()
     src = _filter(calls, rule.where)
     if rule.kind == "row":
-        return simple_copy(src, rule.name)
+        return simple_copy(src, rule.name, keep=keep)
     slide = rule.slide_seconds if rule.kind == "hopping" else None
     threshold = None if rule.min_distinct_exclusive is None else int(rule.min_distinct_exclusive)
     return window_alerts(src, int(rule.window_seconds), threshold, slide, rule.name,
-                         rule.called_label, having=rule.having)
+                         rule.called_label, with_bounds=with_bounds, having=rule.having)
 
 
 def apply_rules(calls: DataFrame, rules: list[Rule]) -> DataFrame:
