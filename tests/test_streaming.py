@@ -266,7 +266,7 @@ def test_simple_copy_flow_stream_equals_batch(spark, data_root, scale, tmp_dir):
         .write.parquet(f"{tmp_dir}/topic")
     stream = (spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1)
               .parquet(f"{tmp_dir}/topic"))
-    table = L.AlertTable(f"{tmp_dir}/alerts")
+    table = L.AlertTable(f"{tmp_dir}/alerts", first_by_clock=True)
     run_until_done([start_simple_copy_flow(stream, table, f"{tmp_dir}/cp")])
     got = table.read(spark, store)
     want = store_jobs.call_topic_simple_copy_alert_table(spark, tables)

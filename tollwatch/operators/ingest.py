@@ -85,10 +85,18 @@ INGESTED_CALL_COLUMNS = [
 
 
 def clean_call_cells(cells: DataFrame, now: datetime | None = None,
-                     default_zone: str = "Europe/Rome",
-                     keep: list[str] | None = None) -> DataFrame:
-    """Header removal, defaults, typing and metadata for split call cells."""
-    out = drop_header_rows(cells)
+                     default_zone: str = "Europe/Rome", keep: list[str] | None = None,
+                     mark_headers: bool = False) -> DataFrame:
+    """Header removal, defaults, typing and metadata for split call cells.
+
+    With ``mark_headers`` header rows stay and are marked in a column
+    ``is_header``, so that files without calls can be counted.
+    """
+    if mark_headers:
+        out = cells.withColumn("is_header", F.col("tenant").eqNullSafe(HEADER_TENANT))
+        keep = [*(keep or []), "is_header"]
+    else:
+        out = drop_header_rows(cells)
     out = with_defaults(out, {"op35": ""})
     out = type_call_cells(out, default_zone)
     out = add_ingest_metadata(out, now)
@@ -96,10 +104,10 @@ def clean_call_cells(cells: DataFrame, now: datetime | None = None,
 
 
 def ingest_call_lines(lines: DataFrame, now: datetime | None = None,
-                      default_zone: str = "Europe/Rome") -> DataFrame:
+                      default_zone: str = "Europe/Rome", mark_headers: bool = False) -> DataFrame:
     """Raw call-file lines (``line_id, file_name, line``) to typed calls."""
     cells = split_call_lines(lines.select("line_id", "file_name", "line"))
-    return clean_call_cells(cells, now, default_zone, keep=["line_id", "file_name"])
+    return clean_call_cells(cells, now, default_zone, ["line_id", "file_name"], mark_headers)
 
 
 def file_ledger(lines: DataFrame) -> DataFrame:
@@ -114,24 +122,3 @@ def file_ledger(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.when(F.col("line_no") == 1, True)).alias("times_read"),
                  F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(~first_cell.eqNullSafe(HEADER_TENANT), True)).alias("calls")))
-
-
-# The call columns rules may use (the two opaque service columns left out).
-RULE_VISIBLE_COLUMNS = [
-    "tenant", "kafka_timestamp", "ingest_timestamp", "val_euro", "duration",
-    "economicUnitValue", "other_party_country", "routing_dest", "carrier_in", "carrier_out",
-    "selling_dest", "raw_caller_number", "raw_called_number", "paese_destinazione",
-    "event_timestamp", "xdrid", "event_type",
-]
-
-
-def project_calls(calls: DataFrame) -> DataFrame:
-    """The 17 call columns rules see, so scans read nothing else."""
-    return calls.select(*RULE_VISIBLE_COLUMNS)
-
-
-def archive_time(calls: DataFrame, text_col: str = "timestamp",
-                 ingest_col: str = "ingest_timestamp", default_zone: str = "Europe/Rome") -> Column:
-    """The time a call is archived under: its own time text when that parses,
-    else its ingest time."""
-    return F.coalesce(parse_iso_instant(F.col(text_col), default_zone), F.col(ingest_col))

@@ -58,8 +58,3 @@ def late_calls(calls: DataFrame, window_seconds: int = 600, delay_seconds: int =
             .withColumn("window_end", window_end)
             .where(F.col("window_end") <= F.col("watermark"))
             .select(*LATE_COLUMNS))
-
-
-def late_call_counts(late: DataFrame) -> DataFrame:
-    """Late calls per window end, for monitoring how much the watermark drops."""
-    return late.groupBy("window_end").agg(F.count(F.lit(1)).alias("late_calls"))

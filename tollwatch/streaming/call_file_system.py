@@ -5,7 +5,7 @@ Streams that depend on each other share one folder:
 * ``calls``: cleaned calls, written once each by Spark's file sink;
 * ``topic`` and ``archive``: the same calls as JSON messages, and one row per
   ingest day and record id;
-* ``ledger``: consumed files with their calls;
+* ``ledger``: consumed files with their lines and calls;
 * ``alerts``: the keyed alert table with rejected alerts and their reasons;
 * ``alert_topic``: alerts as JSON messages;
 * ``checkpoints``: how far each stream has come.
@@ -34,6 +34,7 @@ from tollwatch.operators.rules import Rule, apply_rule
 from tollwatch.operators.windows import CALLER
 from tollwatch.sinks.topic import encode_alerts, encode_calls
 from tollwatch.streaming.changelog import make_folder, write_batch
+from tollwatch.streaming.ingest import count_calls
 from tollwatch.streaming.loaders import AlertTable, archive_rows, call_archive_table
 from tollwatch.streaming.rules import WATERMARK_DELAY, with_event_time
 from tollwatch.streaming.runner import fan_out, run_until_done, start_foreach_batch, start_to_parquet
@@ -90,7 +91,7 @@ class CallFileSystem:
         write_batch(encode_calls(batch), f"{self.root}/topic", batch_id)
 
     def _log_files(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("calls")), f"{self.root}/ledger", batch_id)
+        write_batch(count_calls(ingest_call_lines(batch, mark_headers=True)), f"{self.root}/ledger", batch_id)
 
     def start_outputs(self, calls: DataFrame, trigger: str | None) -> list[StreamingQuery]:
         """Archive and publish the cleaned calls, and run every rule on them.
@@ -107,7 +108,7 @@ class CallFileSystem:
                 write_batch(messages.withColumn("source", F.lit(source)), f"{self.root}/alert_topic", batch_id, ("source",))
             return load_and_publish
 
-        sink = fan_out([self._archive, self._publish, self._log_files])
+        sink = fan_out([self._archive, self._publish])
         return [start_foreach_batch(calls, sink, self._checkpoint("archive"), trigger),
                 *(start_foreach_batch(p, alert_sink(name), self._checkpoint(name), trigger) for name, p in plans)]
 
@@ -122,9 +123,10 @@ class CallFileSystem:
         make_folder(spark, f"{self.root}/calls")
         outputs = spark.readStream.schema(schema).parquet(f"{self.root}/calls")
         cleaning = self.start_cleaning(lines, trigger)
+        ledger = start_foreach_batch(lines, self._log_files, self._checkpoint("ledger"), trigger)
         if trigger in (None, "availableNow"):
-            run_until_done([cleaning])
-        return [cleaning, *self.start_outputs(outputs, trigger)]
+            run_until_done([cleaning, ledger])
+        return [cleaning, ledger, *self.start_outputs(outputs, trigger)]
 
     def run(self, lines: DataFrame) -> None:
         """Work through all files present, then stop."""

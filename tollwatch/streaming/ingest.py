@@ -20,16 +20,25 @@ from tollwatch.streaming.changelog import write_batch
 from tollwatch.streaming.runner import fan_out, start_foreach_batch
 
 
+def count_calls(rows: DataFrame) -> DataFrame:
+    """Per file name its lines and calls; ``rows`` still hold their marked headers."""
+    return rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"),
+                                         F.count(F.when(~F.col("is_header"), 1)).alias("calls"))
+
+
+def without_headers(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("is_header")).drop("is_header")
+
+
 def _sink(out_root: str, publish: bool):
     def calls(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_root}/calls", batch_id)
+        write_batch(without_headers(batch), f"{out_root}/calls", batch_id)
 
     def ledger(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("calls"))
-        write_batch(counts, f"{out_root}/ledger", batch_id)
+        write_batch(count_calls(batch), f"{out_root}/ledger", batch_id)
 
     def topic(batch: DataFrame, batch_id: int) -> None:
-        messages = encode_calls(batch.withColumn("kafka_timestamp", F.col("ingest_timestamp")),
+        messages = encode_calls(without_headers(batch).withColumn("kafka_timestamp", F.col("ingest_timestamp")),
                                 keep=["ingest_timestamp"])
         write_batch(messages.withColumnRenamed("ingest_timestamp", "timestamp"),
                     f"{out_root}/topic", batch_id)
@@ -45,7 +54,7 @@ def start_line_ingest(lines: DataFrame, out_root: str, checkpoint: str, publish:
     files to ``out_root/ledger`` and, with ``publish``, keyed JSON call
     messages to ``out_root/topic``.
     """
-    return start_foreach_batch(ingest_call_lines(lines), _sink(out_root, publish),
+    return start_foreach_batch(ingest_call_lines(lines, mark_headers=True), _sink(out_root, publish),
                                checkpoint, trigger)
 
 
@@ -54,7 +63,7 @@ def start_file_ingest(spark, folder: str, out_root: str, checkpoint: str,
                       trigger: str | None = "5 seconds"):
     """Watch ``folder`` for new ``*.csv`` call files and ingest each as it lands."""
     cells = stream_call_files(spark, folder, max_files_per_trigger)
-    calls = clean_call_cells(cells, keep=["file_name"])
+    calls = clean_call_cells(cells, keep=["file_name"], mark_headers=True)
     return start_foreach_batch(calls, _sink(out_root, publish), checkpoint, trigger)
 
 

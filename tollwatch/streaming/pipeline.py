@@ -45,8 +45,11 @@ def start_simple_copy_flow(records: DataFrame, table: AlertTable, checkpoint: st
     """The deployed flow: every decoded call becomes a simple-copy alert.
 
     Alerts apply in (partition, offset) order, so the final table does not
-    depend on how the topic is split into micro-batches.
+    depend on how the topic is split into micro-batches.  That is not the order of
+    arrival, so the table has to take first store times by the clock.
     """
+    if not table.first_by_clock:
+        raise ValueError("the simple-copy flow needs an AlertTable with first_by_clock=True")
     alerts = R.simple_copy(decode_calls(records), keep=["partition", "offset"])
     alerts = alerts.withColumn("received_at", F.current_timestamp())
 
