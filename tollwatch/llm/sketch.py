@@ -76,7 +76,7 @@ def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for segment, places in zip(batch["segment"], batch["places"]):
-            found = np.frombuffer(places, np.int32)
+            found = np.cumsum(np.frombuffer(zlib.decompress(places), np.int32))
             total = counts.setdefault(segment, np.zeros(SEGMENT, np.uint8))
             total[found >> 1] = np.minimum(total[found >> 1] + 1 + (found & 1), 2)
     for segment, total in counts.items():
@@ -88,7 +88,8 @@ def count_keys(texts: DataFrame, keys_of: Callable[[str | None], np.ndarray], ce
     def summed(keys: list[np.ndarray]) -> pd.DataFrame:
         places, counts = np.unique(np.concatenate(list(_places(np.concatenate(keys), cells))), return_counts=True)
         edges = np.flatnonzero(np.diff(places // SEGMENT, prepend=-1))[1:]
-        return pd.DataFrame([(int(p[0] // SEGMENT), (p % SEGMENT * 2 + (n > 1)).astype(np.int32).tobytes())
+        packed = lambda rising: zlib.compress(np.diff(rising, prepend=0).astype(np.int32).tobytes(), 1)
+        return pd.DataFrame([(int(p[0] // SEGMENT), packed(p % SEGMENT * 2 + (n > 1)))
                              for p, n in zip(np.split(places, edges), np.split(counts, edges)) if len(p)],
                             columns=["segment", "places"])
 
