@@ -175,3 +175,13 @@ def test_main_text(spark):
     rows = [(i, f"http://a.example/{i}", page.replace("{0}", str(i))) for i in range(4)] + [(9, None, None)]
     got = html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in got.collect()}[2] == "First & 2 x"  # "second" is on every page
+
+
+def test_entropies_of_joined_texts():
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdé \n", k=size)) for size in (0, 1, 62, 63, 64, 65, 130, 900)]
+    for text in texts:
+        for following in texts:
+            changed, head = fingerprints.edited(text, following).encode(), text[:len(text) - len(text) // 3].encode()
+            got = fingerprints.joined_levels(changed, len(head), *[fingerprints.window_levels(t.encode()) for t in (text, following)])
+            assert got.tolist() == fingerprints.window_levels(changed).tolist()

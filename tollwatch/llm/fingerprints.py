@@ -26,7 +26,8 @@ WINDOW, POPULAR = 64, 16
 FILTER_BITS, FEATURES, HASHES = 2048, 160, 5
 LEVELS = 1001
 PART_ROWS = 4_000
-_LOG = np.concatenate([[0], np.arange(1, WINDOW + 2) * np.log2(np.arange(1, WINDOW + 2))])
+UNIT = 1 << 24  # whole numbers keep sums equal in any order
+_LOG = np.rint(UNIT * np.concatenate([[0], np.arange(1, WINDOW + 2) * np.log2(np.arange(1, WINDOW + 2))])).astype(np.int64)
 
 
 def entropies(data: np.ndarray) -> np.ndarray:
@@ -43,16 +44,31 @@ def entropies(data: np.ndarray) -> np.ndarray:
     come = come.astype(np.int64)
     change = _LOG[gone - 1] - _LOG[gone] + _LOG[come + 1] - _LOG[come]
     total = first + np.concatenate([[0], np.cumsum(change)])
-    return np.clip(np.rint((6 - total / WINDOW) / 6 * (LEVELS - 1)), 0, LEVELS - 1).astype(np.int64)
+    return np.clip(np.rint((6 - total / (WINDOW * UNIT)) / 6 * (LEVELS - 1)), 0, LEVELS - 1).astype(np.int64)
 
 
-def features(data: bytes, ranks: np.ndarray) -> np.ndarray:
+def window_levels(data: bytes) -> np.ndarray:
+    """Entropies of a text's windows; none if it is shorter than a window."""
+    return entropies(np.frombuffer(data, np.uint8)) if len(data) >= WINDOW else np.zeros(0, np.int64)
+
+
+def joined_levels(data: bytes, at: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Entropies of a text whose first ``at`` bytes begin one text and whose other bytes begin another.
+
+    ``left`` and ``right`` are the entropies of these two texts; only windows across the seam are new.
+    """
+    inner = WINDOW - 1
+    seam = window_levels(data[max(0, at - inner):at + inner])
+    return np.concatenate([left[:max(0, at - inner)], seam, right[:max(0, len(data) - at - inner)]])
+
+
+def features(data: bytes, levels: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """64-bit hashes of the selected windows, in order of place."""
     raw = np.frombuffer(data, np.uint8)
     whole = np.frombuffer(hashlib.blake2b(data, digest_size=8).digest(), np.uint64)
     if len(raw) < 2 * WINDOW:
         return whole
-    rank = ranks[entropies(raw)]
+    rank = ranks[levels]
     low, width = rank * (1 << 40) + np.arange(len(rank)), 1
     while width < WINDOW:
         low, width = np.minimum(low[:-width], low[width:]), width * 2
@@ -66,9 +82,9 @@ def features(data: bytes, ranks: np.ndarray) -> np.ndarray:
     return (out ^ out >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def digest(data: bytes, ranks: np.ndarray) -> np.ndarray:
+def digest(data: bytes, levels: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Chained Bloom filters, one row of bits each."""
-    found = features(data, ranks)
+    found = features(data, levels, ranks)
     chain = np.zeros((-(-len(found) // FEATURES), FILTER_BITS), np.uint8)
     for k in range(HASHES):
         chain[np.arange(len(found)) // FEATURES, (found >> np.uint64(9 + 11 * k)) % np.uint64(FILTER_BITS)] = 1
@@ -149,16 +165,21 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     ranks = entropy_ranks(docs)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last: tuple[str | None, np.ndarray | None] = (None, None)
+        def known(text: str) -> tuple[str, np.ndarray, np.ndarray]:
+            levels = window_levels(text.encode())
+            return text, levels, digest(text.encode(), levels, ranks)
+
+        after = known("")
         for batch in batches:
             rows = []
             for doc_id, text, following in zip(batch["doc_id"], batch["text"], batch["next_text"]):
-                own = last[1] if text == last[0] else digest(text.encode(), ranks)
-                last = (following, digest(following.encode(), ranks))
+                own = after if text == after[0] else known(text)
+                after = known(following)
                 changed = edited(text, following).encode()
-                other = digest(changed, ranks)
-                rows.append((doc_id, len(text), hashlib.sha256(changed).hexdigest(), encode(own), encode(other),
-                             likeness(own, other), likeness(own, last[1])))
+                seam = len(text[:len(text) - len(text) // 3].encode())
+                other = digest(changed, joined_levels(changed, seam, own[1], after[1]), ranks)
+                rows.append((doc_id, len(text), hashlib.sha256(changed).hexdigest(), encode(own[2]), encode(other),
+                             likeness(own[2], other), likeness(own[2], after[2])))
             yield pd.DataFrame(rows, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                                               "near_edited", "near_next"]).astype({"doc_id": "Int64"})
 
