@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tollwatch.operators import rules as R
 from tollwatch.operators import screening as S
 from tollwatch.operators import windows as W
+from tollwatch.operators.bursts import bursts_in_any_span as bursts_of
 from tollwatch.operators.incidents import fraud_incidents as incidents_of
 from tollwatch.operators.late import late_calls
 from tollwatch.operators.reports import flagged_window_profile as flagged_profile
@@ -105,6 +106,11 @@ def fraud_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents_of(read_calls(spark, tables_dir))
 
 
+def bursts_in_any_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """More than 10 distinct numbers within any 10 minutes, also across the edges of windows."""
+    return bursts_of(read_calls(spark, tables_dir))
+
+
 def rule_version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts per caller under the newest version of each changed rule and the one before.
 
