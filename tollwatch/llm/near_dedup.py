@@ -229,6 +229,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The documents without near copies of a document with a smaller id."""
-    copies = near_duplicates(docs, percent).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The documents without near copies of a document with a smaller id.
+
+    Of rows that repeat an id and its text one stays; rows without an id all stay.
+    """
+    copies = near_duplicates(docs, percent).where("not kept and doc_id is not null").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti")
+    again = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if not again.isEmpty():
+        kept = kept.join(again, "doc_id", "left_anti").union(
+            kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(docs.columns)
