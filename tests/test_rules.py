@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows, compare_with_sql, spark_rows
+from tollwatch.operators import rules as R
+from tollwatch.operators import windows as W
 from tollwatch.plans import reference_sql
 from tollwatch.plans import rule_jobs as J
+from tollwatch.sources.tables import read_table
 
 MONEY = ("val_euro", "economicUnitValue")
 
@@ -103,3 +106,23 @@ def test_rule_table_with_having_column(spark):
     rules = R.rules_from_specs(specs)
     assert [(r.name, r.version, r.having, r.min_distinct_exclusive) for r in rules] == [
         ("busy", 2, "calls > 20", None)]
+
+
+def test_only_calls_of_busy_callers_are_aggregated(spark, sf001):
+    """Most callers dial too few numbers for any rule; their calls are not shuffled with all columns."""
+    calls = read_table(spark, sf001, "call_records")
+    rules = [r for r in R.rules_from_specs(read_table(spark, sf001, "rule_specs")) if r.kind != "row"]
+    kept = R.calls_that_can_alert(calls, rules)
+    assert 0 < kept.count() < calls.count() / 4
+    any_call = R.Rule("any", "tumbling", window_seconds=60, min_distinct_exclusive=0)
+    assert R.calls_that_can_alert(calls, [*rules, any_call]).count() == calls.count()
+
+
+def test_busy_callers_keep_every_call_of_a_window(spark):
+    """Windows across block edges, a NULL caller, NULL numbers and times before 1970."""
+    rows = [(caller, number, start + 7 * i) for start in (595, -605, 86_395) for caller in ("a", None)
+            for i, number in enumerate(["1", "2", None, "3", "3"])] + [("b", "1", 600), ("b", None, 601), ("b", None, 602)]
+    calls = spark.createDataFrame(rows, "raw_caller_number string, raw_called_number string, s long").selectExpr(
+        "*", "timestamp_seconds(s) AS event_timestamp")
+    kept = W.calls_of_busy_callers(calls, 600, 2).select("raw_caller_number", "raw_called_number", "s").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(str(r) for r in rows if r[0] != "b")

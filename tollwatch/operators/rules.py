@@ -30,6 +30,7 @@ from tollwatch.operators.windows import (
     WindowSlot,
     WindowSummarySpec,
     caller_window_summary,
+    calls_of_busy_callers,
     multi_window_summary,
 )
 from tollwatch.schemas import ALERT_COLUMNS
@@ -258,7 +259,16 @@ def _shared_row_alerts(calls: DataFrame, rules: list[Rule]) -> DataFrame:
                     "selling_dest", F.col("_rule").alias("rule_name")))
 
 
+def calls_that_can_alert(calls: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Without the calls of callers too quiet for any of these window rules (batch)."""
+    least = min(-1 if r.min_distinct_exclusive is None else int(r.min_distinct_exclusive) for r in rules)
+    if least < 1:  # a single call can be enough
+        return calls
+    return calls_of_busy_callers(calls, max(int(r.window_seconds) for r in rules), least)
+
+
 def _shared_window_alerts(calls: DataFrame, rules: list[Rule]) -> DataFrame:
+    calls = calls_that_can_alert(calls, rules)
     slots = [WindowSlot(int(r.window_seconds),
                         int(r.slide_seconds) if r.kind == "hopping" else None,
                         _condition(r) if r.where is not None else None) for r in rules]
@@ -283,10 +293,11 @@ def _shared_window_alerts(calls: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def apply_rules_shared(calls: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Every rule's alerts from one scan of the calls (batch).
+    """Every rule's alerts from shared scans of the calls (batch).
 
     Row rules: each call is emitted once per row rule it matches, in one
-    pass.  Window rules: each call is expanded into its (rule, window)
+    pass.  Window rules: calls of callers too quiet for any rule are left out
+    first.  Each other call is expanded into its (rule, window)
     memberships, and one two-stage aggregation keyed by rule computes every
     rule's exact distinct counts, sums and maxima together.  Same rows as
     ``apply_rules``.
