@@ -111,6 +111,29 @@ def test_stream_in_event_order_any_batches_with_restart(spark, sf001, tmp_dir):
     _same(got.select(*want.columns), want)
 
 
+def test_rule_set_keeps_open_calls_only_and_resumes(spark, sf001, tmp_dir):
+    """Windows across micro-batches and a restart; no state entry per caller and number."""
+    calls = read_table(spark, sf001, "call_records")
+    files = _ordered_files(spark, calls, f"{tmp_dir}/staged", 4)
+    rules = [R.Rule("hop", "hopping", window_seconds=600, slide_seconds=300, min_distinct_exclusive=3),
+             R.Rule("voice", "tumbling", "service_type__desc = 'Voice'", 900, min_distinct_exclusive=2)]
+
+    def run():
+        stream = spark.readStream.schema(calls.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_dir}/in")
+        queries = SR.start_rule_set(stream, rules, f"{tmp_dir}/out", f"{tmp_dir}/cp")
+        run_until_done(queries)
+        assert not [op for q in queries for p in q.recentProgress for op in p["stateOperators"]]
+
+    _deliver(files[:3], f"{tmp_dir}/in", 0)
+    run()
+    _deliver(files[3:] + files[:1], f"{tmp_dir}/in", 3)  # the oldest calls again, when their windows are closed
+    run()
+    for rule in rules:
+        got = spark.read.parquet(f"{tmp_dir}/out/{rule.checkpoint_name}")
+        want = _closed(R.apply_rule(calls, rule, with_bounds=True), calls, end_col="window_end")
+        assert _same(got.drop("batch_id"), want.drop("window_start", "window_end")) > 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_stream_load_alerts_equals_batch_and_replay_is_idempotent(spark, data_root, scale, tmp_dir):
     tables = f"{data_root}/{scale}"
