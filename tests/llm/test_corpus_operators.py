@@ -2,9 +2,11 @@
 
 import os
 import random
-from collections import defaultdict
+import tracemalloc
+from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 
@@ -87,6 +89,39 @@ def test_tokens_equal_the_public_library():
         assert own.decode(ids).decode() == text
 
 
+def memory_of(run):
+    """What ``run`` returns, the bytes it leaves, and the most it takes at once."""
+    tracemalloc.start()
+    try:
+        return run(), *tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+
+def test_remembered_pieces_are_small():
+    with open(ranks()) as lines:
+        bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks(lines))
+    pieces = {f"{i:x}{i * 7919:x}" for i in range(20_000)}
+    _, left, _ = memory_of(lambda: bpe.learn(pieces))
+    assert len(bpe.known) == len(pieces) and left < 150 * len(pieces)
+
+
+def test_counting_strings_takes_little_more_memory_than_the_texts():
+    text = "the cat and the dog ran past the old mill " * 80
+    docs = pd.DataFrame({"lang": "en", "text": [text] * 8_000})
+    (counts,), _, most = memory_of(lambda: list(language_id._grams(iter([docs]))))
+    assert counts["n"].sum() == 8_000 * (len(text) + 3) - 3
+    assert most < 6 * 8_000 * len(text)
+
+
+def test_strings_are_counted_across_steps(monkeypatch):
+    monkeypatch.setattr(language_id, "STEP", 5)
+    texts = ["the cat, the hat", "", "é", "that cat"]
+    raw = ("   " + "   ".join(texts)).encode()
+    (counts,) = language_id._grams(iter([pd.DataFrame({"lang": "en", "text": texts})]))
+    assert dict(zip(counts["gram"], counts["n"])) == Counter(int.from_bytes(raw[i:i + 4]) for i in range(len(raw) - 3))
+
+
 def test_language_probabilities_sum_to_one(spark):
     rows = [("the cat and the dog " * 9, "en"), ("der hund und die katze " * 9, "de"), (None, "en"), ("x", None)]
     model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
