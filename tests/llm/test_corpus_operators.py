@@ -122,6 +122,14 @@ def test_strings_are_counted_across_steps(monkeypatch):
     assert dict(zip(counts["gram"], counts["n"])) == Counter(int.from_bytes(raw[i:i + 4]) for i in range(len(raw) - 3))
 
 
+def test_building_a_language_model_takes_little_more_memory_than_its_table():
+    grams = np.sort(np.random.default_rng(1).integers(0, 2**32, 4_000))
+    counts = pd.DataFrame({"lang": np.repeat(list("abcdefgh"), len(grams)), "gram": np.tile(grams, 8), "n": 2})
+    model, _, most = memory_of(lambda: language_id.PpmModel(counts))
+    assert model.costs.nbytes > 0.9 * language_id.TABLE_BYTES
+    assert most < 4 * model.costs.nbytes
+
+
 def test_language_probabilities_sum_to_one(spark):
     rows = [("the cat and the dog " * 9, "en"), ("der hund und die katze " * 9, "de"), (None, "en"), ("x", None)]
     model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
